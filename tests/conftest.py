@@ -96,3 +96,28 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False)
         want = sorted(want, key=lambda r: _sort_key(_round_key(r)))
     for g, w in zip(got, want):
         assert _close(g, w), f"row differs: {g!r} != {w!r}"
+
+
+def assert_same_ranking(got: list[tuple], want: list[tuple], group: int, rank: int, item: int, value: int):
+    """Ranked results: same scores at every rank; items compared where scores are not tied.
+
+    Floating-point sums may differ in the last bit between engines, which
+    can swap items whose scores are equal to nine significant digits.
+    """
+    assert len(got) == len(want), f"row counts differ: {len(got)} != {len(want)}"
+
+    def sig(x):
+        return float(f"{x:.9g}") if isinstance(x, float) else x
+
+    def keyed(rows):
+        return sorted(((r[group] if group is not None else None, r[rank], sig(r[value]), r[item]) for r in rows),
+                      key=lambda r: _sort_key(r[:2]))
+
+    g, w = keyed(got), keyed(want)
+    assert [r[:3] for r in g] == [r[:3] for r in w]
+    tied = {}
+    for r in w:
+        tied[(r[0], r[2])] = tied.get((r[0], r[2]), 0) + 1
+    for a, b in zip(g, w):
+        if tied[(b[0], b[2])] == 1:
+            assert a[3] == b[3], f"item differs at {b[:2]}: {a[3]!r} != {b[3]!r}"
