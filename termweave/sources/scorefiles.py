@@ -18,10 +18,14 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "l
     """``(*keep, term, doc_id, value)`` for every row; fails on a malformed line.
 
     The error names the offending line.  Numbers that do not parse become 0.0.
+    The checked line is declared non-null, so the optimizer infers no
+    null filter from later joins and never moves the check below a
+    filter that selects the rows to parse.
     """
     line = F.col(line_col)
-    checked = F.when(is_score_line(line), line).otherwise(
-        F.raise_error(F.concat(F.lit("malformed score line: "), F.coalesce(line, F.lit("<null>")))))
+    checked = F.coalesce(F.when(is_score_line(line), line).otherwise(
+        F.raise_error(F.concat(F.lit("malformed score line: "), F.coalesce(line, F.lit("<null>"))))),
+        F.lit(""))
     return lines.select(*keep, checked.alias("_line")).select(*keep, *parsed_columns("_line"))
 
 
