@@ -75,6 +75,11 @@ def similar_document_groups(spark: SparkSession, data_dir: str, threshold: float
     return SIM.connected_groups(edges)
 
 
+def similar_documents_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Each document's ``k`` most similar other documents by TF-IDF cosine."""
+    return SIM.top_k_neighbours(_vectors(spark, data_dir), k)
+
+
 def approx_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-neighbour documents found by random-hyperplane hashing, with exact cosines."""
     return SIM.simhash_neighbours(_vectors(spark, data_dir))

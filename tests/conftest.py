@@ -98,11 +98,14 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False)
         assert _close(g, w), f"row differs: {g!r} != {w!r}"
 
 
-def assert_same_ranking(got: list[tuple], want: list[tuple], group: int, rank: int, item: int, value: int):
+def assert_same_ranking(got: list[tuple], want: list[tuple], group: int, rank: int, item: int, value: int,
+                        cut: int | None = None):
     """Ranked results: same scores at every rank; items compared where scores are not tied.
 
     Floating-point sums may differ in the last bit between engines, which
-    can swap items whose scores are equal to nine significant digits.
+    can swap items whose scores are equal to nine significant digits.  At
+    the last kept rank ``cut`` a tie may be with an item below the cut,
+    so only the score is compared there.
     """
     assert len(got) == len(want), f"row counts differ: {len(got)} != {len(want)}"
 
@@ -119,5 +122,5 @@ def assert_same_ranking(got: list[tuple], want: list[tuple], group: int, rank: i
     for r in w:
         tied[(r[0], r[2])] = tied.get((r[0], r[2]), 0) + 1
     for a, b in zip(g, w):
-        if tied[(b[0], b[2])] == 1:
+        if tied[(b[0], b[2])] == 1 and b[1] != cut:
             assert a[3] == b[3], f"item differs at {b[:2]}: {a[3]!r} != {b[3]!r}"
