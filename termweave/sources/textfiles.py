@@ -48,17 +48,20 @@ def listed_documents(spark: SparkSession, paths, doc_id: str = "name",
                      recursive: bool = False) -> DataFrame:
     """``(doc_id)`` of every input file, zero-byte files included.
 
-    Empty files give no line rows but are part of the input, so a document
-    count taken from this listing counts them.  Only file metadata is read.
+    Empty files give no line rows (file scans skip them) but are part of
+    the input, so a document count must come from the file listing.  The
+    listing is the one Spark's file index already holds on the driver; it
+    is turned into a one-column table of decoded names or paths.
     """
-    listing = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", str(bool(recursive)).lower())
-               .load(_paths(paths)).select("path"))
+    from urllib.parse import unquote
+
+    reader = spark.read.option("recursiveFileLookup", str(bool(recursive)).lower())
+    files = reader.text(_paths(paths)).inputFiles()
     if doc_id == "name":
-        ident = decoded_file_name(F.substring_index("path", "/", -1))
+        ids = [unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in files]
     else:
-        ident = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    return listing.select(ident.alias("doc_id"))
+        ids = [unquote(f) for f in files]
+    return spark.createDataFrame([(i,) for i in ids], "doc_id string")
 
 
 def write_lines(lines: DataFrame, path: str, order_by=None) -> None:
