@@ -60,16 +60,25 @@ def render_scores(scores: DataFrame, value_col: str) -> tuple[DataFrame, DataFra
     return lines, rejects
 
 
-def write_scores(scores: DataFrame, path: str, value_col: str, ordered: bool = True,
+def write_scores(scores: DataFrame, path: str, value_col: str, order: str | None = "key",
                  rejects_path: str | None = None) -> DataFrame:
     """Write ``term#####doc<TAB>value`` lines to the new folder ``path``.
 
-    Lines are in byte order of ``term#####doc`` when ``ordered``.  Pairs
-    whose id would not read back are written to ``rejects_path`` (Parquet)
-    when given; they are returned either way.  Fails if ``path`` exists.
+    ``order`` is ``"key"`` (byte order of ``term#####doc``, as count and
+    weight output is sorted), ``"term"`` (by term, then document, as score
+    output grouped by term is) or ``None`` (no sort).  Pairs whose id would
+    not read back are written to ``rejects_path`` (Parquet) when given; they
+    are returned either way.  Fails if ``path`` exists.
     """
+    if order not in ("key", "term", None):
+        raise ValueError(f"order must be 'key', 'term' or None, got {order!r}")
     lines, rejects = render_scores(scores, value_col)
-    write_lines(lines, path, order_by=F.col("key") if ordered else None)
+    if order == "term":
+        lines = scores.where(can_render("doc_id")).select(
+            "term", "doc_id", render_line("term", "doc_id", value_col).alias("line"))
+        write_lines(lines, path, order_by=[F.col("term"), F.col("doc_id")])
+    else:
+        write_lines(lines, path, order_by=F.col("key") if order == "key" else None)
     if rejects_path:
         rejects.write.mode("errorifexists").parquet(rejects_path)
     return rejects

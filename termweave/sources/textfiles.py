@@ -72,5 +72,6 @@ def write_lines(lines: DataFrame, path: str, order_by=None) -> None:
     """
     out = lines.select("line")
     if order_by is not None:
-        out = lines.orderBy(order_by).select("line")
+        keys = order_by if isinstance(order_by, list) else [order_by]
+        out = lines.orderBy(*keys).select("line")
     out.write.mode("errorifexists").text(path)
