@@ -96,6 +96,10 @@ DOCUMENT_VECTOR_NORMS_SQL = (
     f"scores AS (SELECT term, doc_id, (1 + log10(tf)) * log10(CAST({N_DOCS_SQL} AS DOUBLE) / df) AS tfidf "
     f"FROM counts JOIN freq USING (term)) SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS norm, count(*) AS n_terms "
     f"FROM scores GROUP BY doc_id")
+CASE_VARIANT_TERMS_SQL = (
+    f"WITH {DOC_CTE}, v AS (SELECT term, sum(tf) AS cf FROM counts GROUP BY term) "
+    "SELECT lower(term) AS folded, count(*) AS n_variants, list(term ORDER BY term) AS variants, "
+    "CAST(sum(cf) AS BIGINT) AS cf FROM v GROUP BY lower(term) HAVING count(*) >= 2")
 RANKED_POSTINGS_SQL = (
     f"WITH {DOC_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term), "
     f"scores AS (SELECT term, doc_id, (1 + log10(tf)) * log10(CAST({N_DOCS_SQL} AS DOUBLE) / df) AS tfidf "

@@ -27,6 +27,7 @@ CASES = [
     (J.frequent_terms, J.FREQUENT_TERMS_SQL),
     (J.hapax_terms, J.HAPAX_TERMS_SQL),
     (J.document_vector_norms, J.DOCUMENT_VECTOR_NORMS_SQL),
+    (J.case_variant_terms, J.CASE_VARIANT_TERMS_SQL),
     (J.tfidf_per_language, J.TFIDF_PER_LANGUAGE_SQL),
     (J.tfidf_per_source, J.TFIDF_PER_SOURCE_SQL),
     (J.tfidf_conversations, J.TFIDF_CONVERSATIONS_SQL),
