@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings this library expects; all are standard Spark SQL options.
 RECOMMENDED_CONF = {
@@ -22,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (counts, seen pairs) grows with the corpus; keep it off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -84,14 +88,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition an input too small to occupy the cores.
+    """Spread an input too small to occupy the cores over all of them.
 
     Large inputs already arrive in many splits and are left untouched, so no
-    shuffle is added at scale.  Round robin (not hashing by document) keeps a
-    single huge document from landing in one task.
+    shuffle is added at scale.  Rows are hashed on their whole content, not
+    on the document id, so the lines of one huge document land in many
+    tasks; the hash is deterministic, so a retried task sees the same rows
+    (round robin would need a sort to guarantee that).
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
     return df
