@@ -134,7 +134,7 @@ TFIDF_CONVERSATIONS_SQL = (
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token occurrence of the documents table."""
-    return tokenize(spread(_documents(spark, data_dir)))
+    return tokenize(spread(_documents(spark, data_dir).select("doc_id", "text")))
 
 
 def doc_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,13 @@ from termweave.session import spread
 
 def doc_word_count(corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    by: Sequence[str] = ()) -> DataFrame:
-    """``(*by, term, id_col, tf)`` for every occurring pair."""
-    return term_counts(tokenize(spread(corpus), id_col, text_col, keep=tuple(by)), id_col, by)
+    """``(*by, term, id_col, tf)`` for every occurring pair.
+
+    Only the id, text and grouping columns are kept before the input is
+    spread, so the scan reads nothing else.
+    """
+    narrow = spread(corpus.select(id_col, text_col, *by))
+    return term_counts(tokenize(narrow, id_col, text_col, keep=tuple(by)), id_col, by)
 
 
 def term_frequency(corpus: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
