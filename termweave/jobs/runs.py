@@ -293,10 +293,27 @@ def upsert_saved_weights(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def incremental_tfidf_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Scores of the merged weight matrix, with N its distinct documents; written as a table."""
-    merged = upsert_saved_weights(spark, data_dir)
-    n = _one_value(merged.agg(F.count_distinct("doc_id").alias("n")), "n")
-    scores = score_saved_weights(merged.select("term", "doc_id", "wf"), n)
+    """Scores after the newest run's weights were merged, refreshed from the earlier scores.
+
+    The earlier state is the merge of every run that started before the
+    newest run with saved weights, scored and stored; the newest merge is
+    stored too.  Scores are then refreshed: pairs whose document and term
+    frequency are unchanged keep their stored score, the rest are scored
+    again, and the result is written as the new score table.
+    """
+    runs = _runs(spark, data_dir).select("run_id", "started_at")
+    saved = _saved(spark, data_dir)
+    newest = saved.join(runs, "run_id").agg(F.max("started_at")).scalar()
+    earlier_runs = runs.where(F.col("started_at") < newest)
+    old = R.current_rows_per_document(saved.join(earlier_runs.select("run_id"), "run_id", "left_semi"), runs)
+    old_path = fresh_dir(spark, "merged-weights-before")
+    old.write.mode("errorifexists").parquet(old_path)
+    old = spark.read.parquet(old_path).select("term", "doc_id", "wf")
+    old_scores_path = fresh_dir(spark, "scores-before")
+    n_old = _one_value(old.agg(F.count_distinct("doc_id").alias("n")), "n")
+    score_saved_weights(old, n_old).write.mode("errorifexists").parquet(old_scores_path)
+    merged = upsert_saved_weights(spark, data_dir).select("term", "doc_id", "wf")
+    refreshed = R.refresh_scores(old, spark.read.parquet(old_scores_path), merged)
     target = path or fresh_dir(spark, "refreshed-scores")
-    scores.write.mode("errorifexists").parquet(target)
+    refreshed.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -104,3 +104,39 @@ def current_rows_per_document(weights: DataFrame, runs: DataFrame) -> DataFrame:
               .select("doc_id", F.col("best.run_id").alias("run_id")))
     return (w.join(latest, ["doc_id", "run_id"])
             .groupBy("term", "doc_id").agg(F.max("wf").alias("wf"), F.first("run_id").alias("run_id")))
+
+
+def refresh_scores(old_weights: DataFrame, old_scores: DataFrame, new_weights: DataFrame) -> DataFrame:
+    """``(term, doc_id, tfidf)`` of ``new_weights``, reusing ``old_scores`` where nothing changed.
+
+    A score depends on its weight, its term's ``df`` and ``N``.  When ``N``
+    is unchanged, old scores are kept for documents whose rows are all
+    unchanged and terms whose ``df`` is unchanged; every other pair of the
+    new matrix is scored again.  When ``N`` changed every pair is rescored.
+    ``df`` counts documents with a positive weight and a zero weight scores
+    0.0, as in ``score``.
+    """
+    def freq(w: DataFrame) -> DataFrame:
+        return w.groupBy("term").agg(F.count_if(F.col("wf") > 0).alias("df"))
+
+    def size(w: DataFrame) -> Column:
+        return w.agg(F.count_distinct("doc_id")).scalar()
+
+    n_old, n_new = size(old_weights), size(new_weights)
+    same_n = n_old == n_new
+    df_old, df_new = freq(old_weights), freq(new_weights)
+    changed_terms = (df_old.withColumnRenamed("df", "d0").join(df_new, "term", "full")
+                     .where(~F.col("d0").eqNullSafe(F.col("df"))).select("term"))
+    changed_docs = (old_weights.select("term", "doc_id", F.col("wf").alias("w0"))
+                    .join(new_weights.select("term", "doc_id", "wf"), ["term", "doc_id"], "full")
+                    .where(~F.col("w0").eqNullSafe(F.col("wf"))).select("doc_id").distinct())
+    kept = (old_scores.where(same_n)
+            .join(changed_docs, "doc_id", "left_anti").join(changed_terms, "term", "left_anti")
+            .select("term", "doc_id", "tfidf"))
+    flagged = (new_weights.join(changed_docs.withColumn("doc_changed", F.lit(True)), "doc_id", "left")
+               .join(changed_terms.withColumn("term_changed", F.lit(True)), "term", "left"))
+    redo = flagged.where(~same_n | F.col("doc_changed").isNotNull() | F.col("term_changed").isNotNull())
+    value = F.when(F.col("wf") == 0, F.lit(0.0)).otherwise(
+        F.col("wf") * F.log10(n_new.cast("double") / F.col("df").cast("double")))
+    rescored = redo.select("term", "doc_id", "wf").join(df_new, "term").select("term", "doc_id", value.alias("tfidf"))
+    return kept.unionByName(rescored)

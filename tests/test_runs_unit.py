@@ -80,3 +80,43 @@ def test_current_rows_replace_a_document_whole(spark):
                                (1, "keep", "e", 2.0)], "run_id bigint, term string, doc_id string, wf double")
     got = sorted(tuple(r) for r in R.current_rows_per_document(w, runs).collect())
     assert got == [("keep", "e", 2.0, 1), ("new", "d", 1.5, 2)]
+
+
+def test_refresh_reuses_unchanged_scores_and_matches_full_rescoring(spark):
+    from termweave.jobs.runs import score_saved_weights
+    schema = "term string, doc_id string, wf double"
+    # Made-up matrices: document e changes one weight, N stays 3.
+    old = spark.createDataFrame([("a", "d", 1.0), ("b", "d", 1.3), ("a", "e", 1.0), ("c", "f", 2.0),
+                                 ("z", "f", 0.0)], schema)
+    new = spark.createDataFrame([("a", "d", 1.0), ("b", "d", 1.3), ("a", "e", 1.5), ("b", "e", 1.0),
+                                 ("c", "f", 2.0), ("z", "f", 0.0)], schema)
+    n = lit(3)
+    old_scores = score_saved_weights(old, n)
+    # Mark kept rows so reuse is visible: add 100 to every old score.
+    marked = old_scores.withColumn("tfidf", old_scores.tfidf + 100)
+    got = {(r.term, r.doc_id): r.tfidf for r in R.refresh_scores(old, marked, new).collect()}
+    want = {(r.term, r.doc_id): r.tfidf for r in score_saved_weights(new, n).collect()}
+    assert set(got) == set(want)
+    # Unchanged document and unchanged df: the stored score is reused.
+    for key in [("a", "d"), ("c", "f"), ("z", "f")]:
+        assert got[key] == pytest.approx(want[key] + 100)
+    # Changed document (e) or changed df (b): scored again.
+    for key in [("b", "d"), ("a", "e"), ("b", "e")]:
+        assert got[key] == pytest.approx(want[key])
+
+
+def test_refresh_rescores_everything_when_n_changes(spark):
+    from termweave.jobs.runs import score_saved_weights
+    schema = "term string, doc_id string, wf double"
+    old = spark.createDataFrame([("a", "d", 1.0), ("c", "f", 2.0)], schema)
+    new = spark.createDataFrame([("a", "d", 1.0), ("c", "f", 2.0), ("c", "g", 1.0)], schema)
+    marked = score_saved_weights(old, lit(2)).selectExpr("term", "doc_id", "tfidf + 100 AS tfidf")
+    got = sorted(tuple(r) for r in R.refresh_scores(old, marked, new).collect())
+    want = sorted(tuple(r) for r in score_saved_weights(new, lit(3)).collect())
+    assert [g[:2] for g in got] == [w[:2] for w in want]
+    assert all(abs(g[2] - w[2]) < 1e-12 for g, w in zip(got, want))
+
+
+def lit(v):
+    from pyspark.sql import functions as F
+    return F.lit(v)
