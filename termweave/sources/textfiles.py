@@ -3,8 +3,8 @@
 Reading: every line of the given files, tagged with the file's base name
 (percent-decoded) or full path.  Paths may be files, folders or globs, given
 as a list or as one comma-separated argument; names starting with '_' or '.'
-are skipped and compressed files are decompressed by extension, as Hadoop
-input formats do.
+are skipped and compressed files are decompressed by extension, as Spark's
+file sources do.
 
 Writing: one text line per row, in a new folder, failing if it exists.
 """

@@ -11,7 +11,7 @@ from termweave import doc_word_count, term_frequency, tfidf, tokenize
 from termweave.functions.text import line_terms, text_terms
 from termweave.operators.weights import check_n_docs, corpus_size, document_frequency
 
-WORKED = [("file1.txt", "Hadoop is yellow Hadoop"), ("file2.txt", "yellow Hadoop is an elephant")]
+WORKED = [("file1.txt", "Kalo is yellow Kalo"), ("file2.txt", "yellow Kalo is an elephant")]
 
 
 @pytest.fixture
@@ -25,9 +25,9 @@ def _rows(df, *cols):
 
 def test_worked_example_counts_weights_scores(worked):
     tf = _rows(doc_word_count(worked), "term", "doc_id", "tf")
-    assert tf[("Hadoop", "file1.txt")] == 2 and tf[("Hadoop", "file2.txt")] == 1 and len(tf) == 8
+    assert tf[("Kalo", "file1.txt")] == 2 and tf[("Kalo", "file2.txt")] == 1 and len(tf) == 8
     wf = _rows(term_frequency(worked), "term", "doc_id", "wf")
-    assert wf[("Hadoop", "file1.txt")] == 1.3010299956639813
+    assert wf[("Kalo", "file1.txt")] == 1.3010299956639813
     assert wf[("elephant", "file2.txt")] == 1.0
     scores = _rows(tfidf(worked), "term", "doc_id", "tfidf")
     assert scores[("an", "file2.txt")] == pytest.approx(0.3010299956639812, abs=1e-15)
@@ -36,13 +36,13 @@ def test_worked_example_counts_weights_scores(worked):
     assert len(zero) == 6 and len(scores) == 8
 
 
-@pytest.mark.parametrize("n,hadoop,is_,elephant", [
+@pytest.mark.parametrize("n,kalo,is_,elephant", [
     (4, 0.39164905395343774, 0.3010299956639812, 0.6020599913279624),
     (1, -0.39164905395343774, -0.3010299956639812, 0.0),
 ])
-def test_worked_example_given_n(worked, n, hadoop, is_, elephant):
+def test_worked_example_given_n(worked, n, kalo, is_, elephant):
     scores = _rows(tfidf(worked, n_docs=n), "term", "doc_id", "tfidf")
-    assert scores[("Hadoop", "file1.txt")] == pytest.approx(hadoop, abs=1e-15)
+    assert scores[("Kalo", "file1.txt")] == pytest.approx(kalo, abs=1e-15)
     assert scores[("is", "file1.txt")] == pytest.approx(is_, abs=1e-15)
     assert scores[("elephant", "file2.txt")] == pytest.approx(elephant, abs=1e-15)
 
