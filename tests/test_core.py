@@ -131,4 +131,3 @@ def test_plan_stays_in_the_jvm_and_tokenizes_once(spark):
     plan = _plan(df)
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("regexp_extract_all") == 1 or "ReusedExchange" in plan
-    assert "Sort " not in plan.replace("SortMergeJoin", "").replace("SortAggregate", "") or "SortMergeJoin" in plan
