@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termweave.functions.text import text_terms
+from termweave.session import cut_lineage
 
 
 def distinct_terms_estimate(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -74,6 +75,9 @@ def heavy_terms(tokens: DataFrame, share: float = 0.001, k: int = 10000) -> Data
     is missed and none much below it is reported.
     """
     summaries = tokens.select("term").mapInPandas(_heavy_hitters(k), "term string, count long, n long")
+    # The summaries (at most k rows per partition) are stored once, so the
+    # tokens are read in a single pass for both the total and the counts.
+    summaries = cut_lineage(summaries)
     total = summaries.agg(F.sum("n")).scalar()
     merged = (summaries.where(F.col("term").isNotNull())
               .groupBy("term").agg(F.sum("count").alias("cf_est")))
