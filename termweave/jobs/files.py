@@ -49,8 +49,13 @@ def _counts(spark: SparkSession, data_dir: str, doc_id: str = "name") -> DataFra
     return term_counts(tokenize(_corpus(spark, data_dir, doc_id)))
 
 
-def _file_tfidf(spark: SparkSession, data_dir: str, doc_id: str = "name", n_docs=None,
-                intermediate: bool = False) -> DataFrame:
+def file_tfidf(spark: SparkSession, data_dir: str, doc_id: str = "name", n_docs=None,
+               intermediate: bool = False) -> DataFrame:
+    """``(term, doc_id, tfidf)`` of the file corpus, N from the listing unless given.
+
+    With ``intermediate`` the weight matrix is written as a Parquet table
+    under the shared folder and scoring reads it back.
+    """
     files, _ = _tables(spark, data_dir)
     if n_docs is not None:
         n = n_docs_column(None, check_n_docs(n_docs))
@@ -65,59 +70,59 @@ def _file_tfidf(spark: SparkSession, data_dir: str, doc_id: str = "name", n_docs
 
 
 # DuckDB statements over views named after the tables.
-_READABLE_SQL = ("readable AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS name FROM corpus_files "
+READABLE_SQL = ("readable AS (SELECT file_id, path, regexp_extract(path, '[^/]*$') AS name FROM corpus_files "
                  "WHERE NOT (regexp_extract(path, '[^/]*$') LIKE '\\_%' ESCAPE '\\' "
                  "OR regexp_extract(path, '[^/]*$') LIKE '.%'))")
-_LINES_SQL = ("flines AS (SELECT r.name AS doc_id, l.file_id, l.byte_offset, CASE WHEN l.byte_offset = 0 AND "
+FILE_LINES_SQL = ("flines AS (SELECT r.name AS doc_id, l.file_id, l.byte_offset, CASE WHEN l.byte_offset = 0 AND "
               "starts_with(l.line, chr(65279)) THEN substr(l.line, 2) ELSE l.line END AS text "
               "FROM corpus_lines l JOIN readable r USING (file_id))")
-_FILE_CTE = f"{_READABLE_SQL}, {_LINES_SQL}, " + tokens_cte(src="flines")
-_N_FILES_SQL = "(SELECT count(DISTINCT name) FROM readable)"
+FILE_CTE = f"{READABLE_SQL}, {FILE_LINES_SQL}, " + tokens_cte(src="flines")
+N_FILES_SQL = "(SELECT count(DISTINCT name) FROM readable)"
 
-READ_CORPUS_FILES_SQL = f"WITH {_READABLE_SQL}, {_LINES_SQL} SELECT doc_id, file_id, byte_offset, text FROM flines"
-CORPUS_SIZE_FILES_SQL = f"WITH {_READABLE_SQL} SELECT {_N_FILES_SQL} AS n_docs"
+READ_CORPUS_FILES_SQL = f"WITH {READABLE_SQL}, {FILE_LINES_SQL} SELECT doc_id, file_id, byte_offset, text FROM flines"
+CORPUS_SIZE_FILES_SQL = f"WITH {READABLE_SQL} SELECT {N_FILES_SQL} AS n_docs"
 CORPUS_FILE_INVENTORY_SQL = (
     "SELECT f.file_id, regexp_extract(f.path, '[^/]*$') AS doc_id, "
     "NOT (regexp_extract(f.path, '[^/]*$') LIKE '\\_%' ESCAPE '\\' OR regexp_extract(f.path, '[^/]*$') LIKE '.%') "
     "AS readable, count(l.file_id) AS n_rows, count(l.file_id) FILTER (WHERE l.line IS NULL) AS n_null "
     "FROM corpus_files f LEFT JOIN corpus_lines l USING (file_id) GROUP BY f.file_id, f.path")
 NAME_COLLISION_REPORT_SQL = (
-    f"WITH {_READABLE_SQL}, per AS (SELECT file_id, count(*) AS n FROM corpus_lines GROUP BY file_id) "
+    f"WITH {READABLE_SQL}, per AS (SELECT file_id, count(*) AS n FROM corpus_lines GROUP BY file_id) "
     "SELECT name AS doc_id, count(*) AS n_files, list(path ORDER BY path) AS paths, "
     "CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows FROM readable LEFT JOIN per USING (file_id) "
     "GROUP BY name HAVING count(*) >= 2")
 TOKENIZE_FILE_LINES_SQL = (
-    f"WITH {_READABLE_SQL}, {_LINES_SQL}, "
+    f"WITH {READABLE_SQL}, {FILE_LINES_SQL}, "
     "fl AS (SELECT doc_id, file_id, byte_offset, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line "
     f"FROM flines) SELECT doc_id, file_id, byte_offset, unnest(regexp_extract_all(line, '{TOKEN_PATTERN}')) "
     "AS term FROM fl")
-DOC_WORD_COUNT_FILES_SQL = f"WITH {_FILE_CTE} SELECT term, doc_id, tf FROM counts"
-TERM_FREQUENCY_FILES_SQL = f"WITH {_FILE_CTE} SELECT term, doc_id, 1 + log10(tf) AS wf FROM counts"
+DOC_WORD_COUNT_FILES_SQL = f"WITH {FILE_CTE} SELECT term, doc_id, tf FROM counts"
+TERM_FREQUENCY_FILES_SQL = f"WITH {FILE_CTE} SELECT term, doc_id, 1 + log10(tf) AS wf FROM counts"
 TFIDF_FILES_SQL = (
-    f"WITH {_FILE_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term) "
-    f"SELECT term, doc_id, (1 + log10(tf)) * log10(CAST({_N_FILES_SQL} AS DOUBLE) / df) AS tfidf "
+    f"WITH {FILE_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term) "
+    f"SELECT term, doc_id, (1 + log10(tf)) * log10(CAST({N_FILES_SQL} AS DOUBLE) / df) AS tfidf "
     "FROM counts JOIN freq USING (term)")
 TFIDF_FILES_GIVEN_N_SQL = (
-    f"WITH {_FILE_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term) "
+    f"WITH {FILE_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term) "
     f"SELECT term, doc_id, (1 + log10(tf)) * log10(CAST({DEFAULT_GIVEN_N} AS DOUBLE) / df) AS tfidf "
     "FROM counts JOIN freq USING (term)")
-_PATH_LINES_SQL = _LINES_SQL.replace("r.name AS doc_id", "r.path AS doc_id")
+PATH_LINES_SQL = FILE_LINES_SQL.replace("r.name AS doc_id", "r.path AS doc_id")
 TFIDF_FILES_BY_PATH_SQL = (
-    f"WITH {_READABLE_SQL}, {_PATH_LINES_SQL}, " + tokens_cte(src="flines") +
+    f"WITH {READABLE_SQL}, {PATH_LINES_SQL}, " + tokens_cte(src="flines") +
     ", freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term) "
     "SELECT term, doc_id, (1 + log10(tf)) * log10(CAST((SELECT count(DISTINCT path) FROM readable) AS DOUBLE) "
     "/ df) AS tfidf FROM counts JOIN freq USING (term)")
 WRITE_COUNT_FILES_SQL = (
-    f"WITH {_FILE_CTE} SELECT term || '#####' || doc_id || chr(9) || CAST(tf AS VARCHAR) AS line FROM counts "
+    f"WITH {FILE_CTE} SELECT term || '#####' || doc_id || chr(9) || CAST(tf AS VARCHAR) AS line FROM counts "
     "WHERE NOT (starts_with(doc_id, '#') OR contains(doc_id, '#####') OR contains(doc_id, chr(13)) "
     "OR contains(doc_id, chr(10)))")
 ORDERED_COUNT_LINES_SQL = (
-    f"WITH {_FILE_CTE} SELECT row_number() OVER (ORDER BY term || '#####' || doc_id) - 1 AS pos, "
+    f"WITH {FILE_CTE} SELECT row_number() OVER (ORDER BY term || '#####' || doc_id) - 1 AS pos, "
     "term || '#####' || doc_id || chr(9) || CAST(tf AS VARCHAR) AS line FROM counts "
     "WHERE NOT (starts_with(doc_id, '#') OR contains(doc_id, '#####') OR contains(doc_id, chr(13)) "
     "OR contains(doc_id, chr(10)))")
 TOPIC_KEYWORDS_SQL = (
-    f"WITH {_READABLE_SQL}, {_LINES_SQL.replace('r.name AS doc_id', 'l.file_id AS doc_id')}, "
+    f"WITH {READABLE_SQL}, {FILE_LINES_SQL.replace('r.name AS doc_id', 'l.file_id AS doc_id')}, "
     + tokens_cte(src="flines") +
     ", freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term), "
     "scores AS (SELECT term, doc_id AS file_id, (1 + log10(tf)) * log10(CAST((SELECT count(DISTINCT file_id) "
@@ -190,7 +195,7 @@ def tfidf_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The weight matrix is written as an intermediate table and scoring
     reads it back.
     """
-    scores = cut_lineage(_file_tfidf(spark, data_dir, intermediate=True))
+    scores = cut_lineage(file_tfidf(spark, data_dir, intermediate=True))
     write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf",
                  rejects_path=fresh_dir(spark, "tfidf-rejected"))
     return scores
@@ -199,7 +204,7 @@ def tfidf_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_files_given_n(spark: SparkSession, data_dir: str, n_docs: int = DEFAULT_GIVEN_N) -> DataFrame:
     """TF-IDF per document with the caller's N, checked before reading."""
     check_n_docs(n_docs)
-    scores = cut_lineage(_file_tfidf(spark, data_dir, n_docs=n_docs, intermediate=True))
+    scores = cut_lineage(file_tfidf(spark, data_dir, n_docs=n_docs, intermediate=True))
     write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf",
                  rejects_path=fresh_dir(spark, "tfidf-rejected"))
     return scores
@@ -207,7 +212,7 @@ def tfidf_files_given_n(spark: SparkSession, data_dir: str, n_docs: int = DEFAUL
 
 def tfidf_files_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF where each full path, not the base name, is a document."""
-    return _file_tfidf(spark, data_dir, doc_id="path")
+    return file_tfidf(spark, data_dir, doc_id="path")
 
 
 def write_count_files(spark: SparkSession, data_dir: str) -> DataFrame:

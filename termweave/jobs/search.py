@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from termweave.functions.text import TOKEN_PATTERN
 from termweave.jobs.documents import DOC_CTE, N_DOCS_SQL
-from termweave.jobs.files import _FILE_CTE, _N_FILES_SQL, _file_tfidf
+from termweave.jobs.files import FILE_CTE, N_FILES_SQL, file_tfidf
 from termweave.operators import search as S
 from termweave.operators.weights import document_frequency, n_docs_column
 from termweave.plans import corpus as plans
@@ -38,7 +38,7 @@ def _ranked_sql(cte: str, n: str) -> str:
 
 
 SEARCH_TOP_DOCUMENTS_SQL = _ranked_sql(DOC_CTE, N_DOCS_SQL)
-SEARCH_FILE_CORPUS_SQL = _ranked_sql(_FILE_CTE, _N_FILES_SQL)
+SEARCH_FILE_CORPUS_SQL = _ranked_sql(FILE_CTE, N_FILES_SQL)
 SEARCH_BOOLEAN_AND_SQL = (
     f"WITH {DOC_CTE}, {_QUERY_CTE}, nq AS (SELECT query_id, count(*) AS n FROM qterms GROUP BY query_id) "
     "SELECT query_id, doc_id, any_value(n) AS n_terms FROM qterms JOIN counts USING (term) JOIN nq USING (query_id) "
@@ -73,7 +73,7 @@ def search_boolean_and(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_file_corpus(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each query's ``k`` best files (base-name documents) by summed TF-IDF."""
-    return S.rank_documents(_queries(spark, data_dir), _file_tfidf(spark, data_dir), k)
+    return S.rank_documents(_queries(spark, data_dir), file_tfidf(spark, data_dir), k)
 
 
 def query_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
