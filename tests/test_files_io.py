@@ -24,6 +24,7 @@ def _write(root, rel, data: bytes):
 
 @pytest.fixture
 def corpus_dir(scratch):
+    # Made-up files for the test, including deliberately invalid UTF-8 bytes.
     root = os.path.join(scratch, "in")
     _write(root, "a/x.txt", b"one\r\ntwo\rthree\nfour")
     _write(root, "b/x.txt", b"one")
