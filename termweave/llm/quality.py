@@ -62,7 +62,7 @@ class QualityModel:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
-                            steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
+                            steps: int = 1000, rate: float = 0.3, decay: float = 1e-5) -> QualityModel:
     """Minimise the non-negative risk of a logistic model by Adam, over features of two samples."""
     grid = np.linspace(0, 1, BINS + 1)[1:-1]
     edges = np.quantile(np.concatenate([positive, unlabelled]), grid, axis=0).T
