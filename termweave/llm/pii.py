@@ -32,6 +32,9 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
+#: Every entity holds one of these characters or a title; most texts do not, and are searched no further.
+HINT = r"[0-9@=:]|(?<!\p{L})(?=[" + "".join(sorted({t[0] for g in TITLES.values() for t in g})) + "])(?:" + \
+    "|".join(t for g in TITLES.values() for t in g) + r")\.? "
 GIVEN = {("latin", "male"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon"),
          ("latin", "female"): ("Alice", "Clara", "Emma", "Helena", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sofia"),
          ("cyrillic", "male"): ("Антон", "Борис", "Денис", "Иван", "Максим", "Олег", "Павел", "Роман"),
@@ -146,7 +149,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     unless a new entity competes for it.
     """
     text = F.col("text")
-    has = F.coalesce(text.rlike(ANY), F.lit(False))
+    has = F.when(text.rlike(HINT), text.rlike(ANY)).otherwise(F.lit(False))
     rows = docs.where(has).select(F.struct(*docs.columns).alias("row"))
     rows = rows.withColumn("sha", F.sha2("row.text", 256))
     in_text = rows.select("sha", F.explode(F.array_distinct(_found(F.col("row.text")))).alias("entity")).distinct()
