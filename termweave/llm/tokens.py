@@ -8,6 +8,7 @@ distinct word is encoded once while it is remembered.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 
 import numpy as np
@@ -25,6 +26,7 @@ def read_tokenizer(path: str) -> str:
 
 
 _SHARED: dict = {}
+_END = re.compile(rb"(?<=[a-z])[.,](?=\s|$)")
 
 
 class WordEncoder:
@@ -43,6 +45,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = self._plain_letters()
+        self.special = [t.content.lower().encode("utf-8") for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.remember = remember
         self.known: dict[bytes, bytes] = {}
 
@@ -87,6 +90,20 @@ class WordEncoder:
         known.update(zip(new, self.encode_words([w.decode("utf-8") for w in new])))
         known.update((w, known[w[:-1]] + known[w[-1:]]) for w in words if w not in known)
 
+    def split(self, text: str) -> list[bytes]:
+        """Parts whose ids, in order, are those of the text; as few distinct ones as are easily had.
+
+        Where the tokenizer folds case, so do these, and a lone full stop or
+        comma after a word stands apart.  A special token's name must not
+        come about by folding.
+        """
+        raw = text.encode("utf-8")
+        if self.letters:
+            folded = raw.lower()
+            if not any(name in folded for name in self.special):
+                raw = _END.sub(rb" \g<0>", folded)
+        return raw.split()
+
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a whole text; null counts as empty."""
         words = (text or "").encode("utf-8").split()

@@ -10,8 +10,9 @@ the word stood.  The texts themselves only travel as word numbers.
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -24,34 +25,30 @@ from termweave.llm.storage import text_of
 from termweave.llm.tokens import WordEncoder
 
 #: Characters in a block, or one longer text.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 16_000_000
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], characters: int) -> Iterator[tuple[int, list, list[bytes], np.ndarray]]:
-    """``(block, [(doc_id, number of words)], distinct words in order, each word's number)`` per block."""
-    block, docs, words, held = TaskContext.get().partitionId() << 24, [], [], 0
-
-    def numbered() -> tuple[int, list, list[bytes], np.ndarray]:
-        distinct = sorted(set(words))
-        number = dict(zip(distinct, range(len(distinct))))
-        return block, docs, distinct, np.fromiter(map(number.__getitem__, words), dtype="<u4", count=len(words))
-
+def _blocks(batches: Iterator[pa.RecordBatch], tokenizer_json: str,
+            characters: int) -> Iterator[tuple[int, list, list[bytes], list[np.ndarray]]]:
+    """``(block, document ids, distinct words, each document's words by number)`` per block."""
+    split = WordEncoder.shared(tokenizer_json).split
+    block, ids, places, held, number = TaskContext.get().partitionId() << 24, [], [], 0, defaultdict(count().__next__)
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            found = text.as_py().encode("utf-8").split()
-            docs.append((doc_id, len(found)))
-            words += found
+            found = split(text.as_py())
+            ids.append(doc_id)
+            places.append(np.fromiter(map(number.__getitem__, found), dtype="<u4", count=len(found)))
             held += len(text.as_py())
             if held >= characters:
-                yield numbered()
-                block, docs, words, held = block + 1, [], [], 0
-    if docs:
-        yield numbered()
+                yield block, ids, list(number), places
+                block, ids, places, held, number = block + 1, [], [], 0, defaultdict(count().__next__)
+    if ids:
+        yield block, ids, list(number), places
 
 
-def _distinct_words(characters: int) -> Callable:
+def _distinct_words(tokenizer_json: str, characters: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, _, distinct, _ in _blocks(batches, characters):
+        for block, _, distinct, _ in _blocks(batches, tokenizer_json, characters):
             for at in range(0, len(distinct), 50_000):
                 part = distinct[at:at + 50_000]
                 yield pa.RecordBatch.from_arrays(
@@ -60,12 +57,10 @@ def _distinct_words(characters: int) -> Callable:
     return run
 
 
-def _word_places(characters: int) -> Callable:
+def _word_places(tokenizer_json: str, characters: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, docs, distinct, places in _blocks(batches, characters):
-            ids, sizes = zip(*docs)
-            texts = np.split(places, np.cumsum(sizes)[:-1])
-            planes = [zlib.compress(t.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for t in texts]
+        for block, ids, distinct, texts in _blocks(batches, tokenizer_json, characters):
+            planes = [zlib.compress(t.view(np.uint8).reshape(-1, 4).T.tobytes(), 6) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array([block] * len(ids)), pa.array([len(distinct)] * len(ids)),
                  pa.array(planes, pa.binary())], names=["doc_id", "block", "n_words", "places"])
@@ -74,15 +69,15 @@ def _word_places(characters: int) -> Callable:
 
 def _encode_words(tokenizer_json: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, word, ids = WordEncoder.shared(tokenizer_json), None, b""
+        encoder, last = WordEncoder.shared(tokenizer_json), {}
         for batch in batches:
-            words = [w for w, _ in groupby(batch.column(0).to_pylist())]
-            new = words[words[0] == word:]
-            table = {word: ids} | dict(zip(new, encoder.encode_words([w.decode("utf-8") for w in new])))
-            word, ids = words[-1], table[words[-1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(2), pa.array([table[w] for w in batch.column(0).to_pylist()], pa.binary())],
-                names=["block", "number", "ids"])
+            column = batch.column(0).dictionary_encode()
+            words = column.dictionary.to_pylist()
+            new = [w for w in words if w not in last]
+            table = last | dict(zip(new, encoder.encode_words([w.decode("utf-8") for w in new])))
+            last = {words[-1]: table[words[-1]]} if words else last
+            ids = pa.array([table[w] for w in words], pa.binary()).take(column.indices)
+            yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), ids], names=["block", "number", "ids"])
     return run
 
 
@@ -105,14 +100,14 @@ def encode(docs: DataFrame, tokenizer_json: str, block_characters: int = BLOCK_C
 
     ``ids`` are little-endian unsigned 32-bit integers, without special tokens
     added.  A null or empty text has none.  ``docs`` is read twice and must
-    come in the same partitions each time, as a stored table does.
+    come in the same partitions and order each time, as a stored table does.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
     width = WordEncoder(tokenizer_json).dtype.str
-    words = texts.mapInArrow(_distinct_words(block_characters), "word binary, block long, number int")
+    words = texts.mapInArrow(_distinct_words(tokenizer_json, block_characters), "word binary, block long, number int")
     encoded = (words.repartition("word").sortWithinPartitions("word")
                .mapInArrow(_encode_words(tokenizer_json), "block long, number int, ids binary"))
-    places = texts.mapInArrow(_word_places(block_characters), "doc_id long, block long, n_words long, places binary")
+    places = texts.mapInArrow(_word_places(tokenizer_json, block_characters), "doc_id long, block long, n_words long, places binary")
     return (places.groupBy("block").cogroup(encoded.groupBy("block"))
             .applyInArrow(_join_places(width), "doc_id long, ids binary"))
 
