@@ -18,7 +18,7 @@ LINE_PATTERN = r"(?s)\A(.+)#####((?:(?!#####).)+)\t([^\t]*)\z"
 
 # A decimal number with optional sign and exponent and surrounding blanks,
 # or one of NaN, Infinity, -Infinity.
-NUMBER_PATTERN = r"\A\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*\z"
+NUMBER_PATTERN = r"\A\s*(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|-?Infinity)\s*\z"
 
 
 def _col(c) -> Column:

@@ -42,7 +42,7 @@ def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _corpus(spark: SparkSession, data_dir: str, doc_id: str = "name") -> DataFrame:
     files, lines = _tables(spark, data_dir)
-    return spread(listing.corpus_lines(files, lines, doc_id))
+    return listing.corpus_lines(files, spread(lines.select("file_id", "byte_offset", "line")), doc_id)
 
 
 def _counts(spark: SparkSession, data_dir: str, doc_id: str = "name") -> DataFrame:
@@ -233,7 +233,8 @@ def ordered_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` terms with the highest mean TF-IDF over each topic's files."""
     files, lines = _tables(spark, data_dir)
-    corpus = spread(listing.corpus_lines(files, lines).drop("doc_id").withColumnRenamed("file_id", "doc_id"))
+    lines = spread(lines.select("file_id", "byte_offset", "line"))
+    corpus = listing.corpus_lines(files, lines).drop("doc_id").withColumnRenamed("file_id", "doc_id")
     counts = term_counts(tokenize(corpus))
     n = listing.readable_files(files).agg(F.count_distinct("file_id")).scalar()
     weights = log_weights(counts)

@@ -23,7 +23,7 @@ from termweave.operators.weights import (
 from termweave.plans.corpus import term_frequency
 from termweave.session import fresh_dir
 from termweave.sources import weightstore
-from termweave.sources.scorefiles import parse_lines, parse_lines_quarantined
+from termweave.sources.scorefiles import parse_lines, parse_lines_quarantined, require_score_lines
 from termweave.sources.tables import read_table
 
 LINE_KEYS = ("run_id", "out_file", "line_no")
@@ -123,7 +123,7 @@ def _one_value(df: DataFrame, col: str):
 
 def read_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score line as ``(run_id, term, doc_id, value)``; fails on a malformed line."""
-    return parse_lines(_score_lines(spark, data_dir), keep=("run_id",))
+    return parse_lines(require_score_lines(_score_lines(spark, data_dir)), keep=("run_id",))
 
 
 def read_score_files_quarantine(spark: SparkSession, data_dir: str,

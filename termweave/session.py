@@ -94,7 +94,8 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle is added at scale.  Rows are hashed on their whole content, not
     on the document id, so the lines of one huge document land in many
     tasks; the hash is deterministic, so a retried task sees the same rows
-    (round robin would need a sort to guarantee that).
+    (round robin would need a sort to guarantee that).  Pass the raw scan:
+    asking a joined table for its partitions runs the join.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism

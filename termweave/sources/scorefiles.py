@@ -14,6 +14,12 @@ from termweave.functions.scores import (
 from termweave.sources.textfiles import _paths, write_lines
 
 
+def require_score_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """``lines`` unchanged; any action fails on a malformed line, whatever columns it reads."""
+    message = F.concat(F.lit("malformed score line: "), F.coalesce(line_col, F.lit("<null>")))
+    return lines.where(F.when(is_score_line(line_col), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+
+
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = (), line_col: str = "line") -> DataFrame:
     """``(*keep, term, doc_id, value)`` for every row; fails on a malformed line.
 
@@ -44,7 +50,7 @@ def parse_lines_quarantined(lines: DataFrame, keep: tuple[str, ...] = (),
 def read_score_files(spark: SparkSession, paths, value_col: str = "value") -> DataFrame:
     """``(term, doc_id, value_col)`` from score text files; fails on a malformed line."""
     raw = spark.read.text(_paths(paths)).withColumnRenamed("value", "line")
-    return parse_lines(raw).withColumnRenamed("value", value_col)
+    return parse_lines(require_score_lines(raw)).withColumnRenamed("value", value_col)
 
 
 def render_scores(scores: DataFrame, value_col: str) -> tuple[DataFrame, DataFrame]:
