@@ -84,8 +84,7 @@ def pack_table(docs: DataFrame) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document encoded through the distinct-word table and decoded again, as digests."""
-    tokenizer = read_tokenizer(tokenizer_path())
-    encoded = wordtable.encode(_documents(spark, data_dir), tokenizer)
+    encoded = wordtable.encode(_documents(spark, data_dir), read_tokenizer(tokenizer_path()), decode=True)
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(wordtable.decoded(spark, tokenizer), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

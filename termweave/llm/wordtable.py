@@ -17,7 +17,7 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,26 +81,39 @@ def _encode_words(tokenizer_json: str) -> Callable:
     return run
 
 
-def _join_places(width: str) -> Callable:
+def _text(ids: np.ndarray, pieces: list[str]) -> str:
+    """Each id's piece, with blanks between."""
+    return " ".join(map(pieces.__getitem__, ids.tolist()))
+
+
+def _join_places(width: str, pieces: Broadcast | None) -> Callable:
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("number").to_numpy())
         ids = words.column("ids").combine_chunks().take(pa.array(order)).to_pylist()
         if docs.num_rows and docs.column("n_words")[0].as_py() != len(ids):
             raise RuntimeError("the documents changed between two reads; store them first")
-        out = []
-        for planes in docs.column("places").to_pylist():
-            places = np.frombuffer(zlib.decompress(planes), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            out.append(np.frombuffer(b"".join([ids[i] for i in places.tolist()]), width).astype("<u4").tobytes())
-        return pa.table({"doc_id": docs.column("doc_id"), "ids": pa.array(out, pa.binary())})
+        out, texts = [], []
+        for planes in docs.column("places"):
+            places = np.frombuffer(zlib.decompress(planes.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+            found = np.frombuffer(b"".join([ids[i] for i in places.tolist()]), width).astype("<u4")
+            out.append(found.tobytes())
+            if pieces:
+                texts.append(_text(found, pieces.value))
+        columns = {"doc_id": docs.column("doc_id"), "ids": pa.array(out, pa.binary())}
+        return pa.table(columns | ({"decoded": pa.array(texts, pa.string())} if pieces else {}))
     return run
 
 
-def encode(docs: DataFrame, tokenizer_json: str, block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, block_characters: int = BLOCK_CHARACTERS,
+           decode: bool = False) -> DataFrame:
     """``(doc_id, ids)``: every whole text of ``docs`` (``doc_id``, ``text``) as token ids.
 
     ``ids`` are little-endian unsigned 32-bit integers, without special tokens
     added.  A null or empty text has none.  ``docs`` is read twice and must
     come in the same partitions and order each time, as a stored table does.
+
+    With ``decode`` a column ``decoded`` follows, the text that ``decoded``
+    makes of the ids; made here, the ids need no second way to Python.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
     width = WordEncoder(tokenizer_json).dtype.str
@@ -109,26 +122,31 @@ def encode(docs: DataFrame, tokenizer_json: str, block_characters: int = BLOCK_C
                .mapInArrow(_encode_words(tokenizer_json), "block long, number int, ids binary"))
     places = texts.mapInArrow(_word_places(tokenizer_json, block_characters), "doc_id long, block long, n_words long, places binary")
     return (places.groupBy("block").cogroup(encoded.groupBy("block"))
-            .applyInArrow(_join_places(width), "doc_id long, ids binary"))
-
+            .applyInArrow(_join_places(width, _pieces(docs.sparkSession, tokenizer_json) if decode else None),
+                          "doc_id long, ids binary" + ", decoded string" * decode))
 
-def decoded(spark: SparkSession, tokenizer_json: str) -> Column:
-    """The text of the column ``ids``: each id joined to its piece, special tokens kept, blanks between.
 
-    This is how tokenizers without a decoder of their own write ids out; one
-    that has a decoder is refused.  The table of pieces is as large as the vocabulary.
-    """
+def _pieces(spark: SparkSession, tokenizer_json: str) -> Broadcast:
+    """The piece of every id, a table as large as the vocabulary."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     if tokenizer.decoder is not None:
         raise ValueError("this tokenizer has a decoder of its own")
     size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-    pieces = spark.sparkContext.broadcast([tokenizer.id_to_token(i) for i in range(size)])
+    return spark.sparkContext.broadcast([tokenizer.id_to_token(i) for i in range(size)])
+
+
+def decoded(spark: SparkSession, tokenizer_json: str) -> Column:
+    """The text of the column ``ids``: each id joined to its piece, special tokens kept, blanks between.
+
+    This is how tokenizers without a decoder of their own write ids out; one
+    that has a decoder is refused.
+    """
+    pieces = _pieces(spark, tokenizer_json)
 
     @F.pandas_udf("string")
     def decode(ids: pd.Series) -> pd.Series:
-        piece = pieces.value.__getitem__
-        return ids.map(lambda found: " ".join(map(piece, np.frombuffer(found, "<u4").tolist())))
+        return ids.map(lambda found: _text(np.frombuffer(found, "<u4"), pieces.value))
 
     return decode(F.col("ids"))

@@ -84,10 +84,11 @@ def test_token_files_of_no_documents(spark, tokenizer, tmp_path):
 
 def test_word_table_encodes_and_decodes(spark, docs, texts, encoded, tokenizer):
     library = WordEncoder(tokenizer).tokenizer
-    rows = wordtable.encode(docs, tokenizer, block_characters=5000)
-    got = {r.doc_id: (bytes(r.ids), r.text) for r in
-           rows.select("doc_id", "ids", wordtable.decoded(spark, tokenizer).alias("text")).collect()}
-    assert got == {i: (_bytes(ids), library.decode(ids, skip_special_tokens=False)) for i, ids in encoded.items()}
+    rows = wordtable.encode(docs, tokenizer, block_characters=5000, decode=True)
+    got = {r.doc_id: (bytes(r.ids), r.decoded, r.again) for r in
+           rows.select("*", wordtable.decoded(spark, tokenizer).alias("again")).collect()}
+    texts = {i: library.decode(ids, skip_special_tokens=False) for i, ids in encoded.items()}
+    assert got == {i: (_bytes(ids), texts[i], texts[i]) for i, ids in encoded.items()}
     assert wordtable.encode(_empty(spark), tokenizer).count() == 0
 
 
