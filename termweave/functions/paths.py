@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma that is not inside braces: '/a/{x,y},/b' splits into '/a/{x,y}' and '/b'.
-COMMA_OUTSIDE_BRACES = r",(?![^{]*\})"
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -35,8 +31,18 @@ def trim_blanks(c) -> Column:
 
 
 def split_path_list(arg) -> Column:
-    """Split a comma-separated path argument outside braces into trimmed, non-empty pieces."""
-    pieces = F.transform(F.split(_col(arg), COMMA_OUTSIDE_BRACES), trim_blanks)
+    """Split a comma-separated path argument outside braces into trimmed, non-empty pieces.
+
+    Braces may be nested: '/a/{x,{y,z}},/b' gives '/a/{x,{y,z}}' and '/b'.
+    """
+    def step(seen: Column, char: Column) -> Column:
+        depth = F.greatest(F.lit(0), seen["depth"] + F.when(char == "{", 1).when(char == "}", -1).otherwise(0))
+        cut = (char == ",") & (seen["depth"] == 0)
+        return F.struct(depth.alias("depth"), F.concat(seen["text"], F.when(cut, "\0").otherwise(char)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    marked = F.aggregate(F.split(_col(arg), ""), start, step, lambda seen: seen["text"])
+    pieces = F.transform(F.split(marked, "\0"), trim_blanks)
     return F.filter(pieces, lambda p: p != F.lit(""))
 
 

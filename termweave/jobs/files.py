@@ -196,7 +196,7 @@ def tfidf_files(spark: SparkSession, data_dir: str) -> DataFrame:
     reads it back.
     """
     scores = cut_lineage(file_tfidf(spark, data_dir, intermediate=True))
-    write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf",
+    write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf", order="term",
                  rejects_path=fresh_dir(spark, "tfidf-rejected"))
     return scores
 
@@ -205,7 +205,7 @@ def tfidf_files_given_n(spark: SparkSession, data_dir: str, n_docs: int = DEFAUL
     """TF-IDF per document with the caller's N, checked before reading."""
     check_n_docs(n_docs)
     scores = cut_lineage(file_tfidf(spark, data_dir, n_docs=n_docs, intermediate=True))
-    write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf",
+    write_scores(scores, fresh_dir(spark, "tfidf"), "tfidf", order="term",
                  rejects_path=fresh_dir(spark, "tfidf-rejected"))
     return scores
 

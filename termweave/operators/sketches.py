@@ -35,12 +35,13 @@ def document_frequency_sketch(corpus: DataFrame, epsilon: float = 0.001, delta:
     pairs = (corpus.where(F.col(id_col).isNotNull())
              .select(F.explode(F.array_distinct(text_terms(text_col))).alias("term")))
     rows = F.array(*[F.lit(i) for i in range(depth)])
-    hashed = pairs.select("term", F.explode(rows).alias("row"))
-    hashed = hashed.select("term", "row",
-                           F.pmod(F.xxhash64("row", "term"), F.lit(width)).cast("int").alias("cell"))
-    cells = hashed.groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n"))
-    terms = hashed.select("term", "row", "cell").distinct()
-    return (terms.join(F.broadcast(cells), ["row", "cell"])
+    cell = F.pmod(F.xxhash64("row", "term"), F.lit(width)).cast("int").alias("cell")
+
+    def hashed(terms: DataFrame) -> DataFrame:
+        return terms.select("term", F.explode(rows).alias("row")).select("term", "row", cell)
+
+    cells = hashed(pairs).groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n"))
+    return (hashed(pairs.distinct()).join(F.broadcast(cells), ["row", "cell"])
             .groupBy("term").agg(F.min("n").alias("df_est")))
 
 

@@ -64,6 +64,13 @@ def listed_documents(spark: SparkSession, paths, doc_id: str = "name",
     return spark.createDataFrame([(i,) for i in ids], "doc_id string")
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail if something lies at ``path``, so that a run notices it before its work and not after."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target):
+        raise FileExistsError(f"{path} already exists")
+
+
 def write_lines(lines: DataFrame, path: str, order_by=None) -> None:
     """Write the ``line`` column as text files in a new folder ``path``.
 

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.sources.textfiles import require_absent
+
 
 def save_weights(weights: DataFrame, path: str, n_docs: Column) -> None:
     """Write the weights and the count; fails if ``path`` already exists."""
     base = path.rstrip("/")
-    jvm = weights.sparkSession._jvm
-    target = jvm.org.apache.hadoop.fs.Path(base)
-    if target.getFileSystem(weights.sparkSession._jsparkSession.sessionState().newHadoopConf()).exists(target):
-        raise FileExistsError(f"{base} already exists")
+    require_absent(weights.sparkSession, base)
     weights.select("term", "doc_id", "wf").write.mode("errorifexists").parquet(f"{base}/weights")
     spark = weights.sparkSession
     spark.range(1).select(n_docs.cast("bigint").alias("n_docs")) \

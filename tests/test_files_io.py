@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termweave.functions.scores import is_score_line, parsed_columns
-from termweave.plans.files import doc_word_count_text, tfidf_text
+from termweave.plans.files import doc_word_count_text, term_frequency_text, tfidf_text
 from termweave.sources.scorefiles import parse_lines, read_score_files, write_scores
 from termweave.sources.textfiles import listed_documents, read_text_files
 
@@ -96,6 +96,25 @@ def test_tfidf_text_worked_example(spark, scratch):
     assert not os.path.exists(os.path.join(scratch, "never"))
 
 
+def _lines(folder):
+    """The lines of all part files, read in sequence."""
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    return [line for p in parts for line in open(os.path.join(folder, p), encoding="utf-8").read().splitlines()]
+
+
+def test_counts_and_weights_are_ordered_by_pair_and_scores_by_term(spark, scratch):
+    source = _write(scratch, "f.txt", b"x . y .! z")
+    runs = {"tf": doc_word_count_text, "wf": term_frequency_text, "tfidf": tfidf_text}
+    for name, run in runs.items():
+        run(spark, source, os.path.join(scratch, name), **({"n_docs": 10} if name == "tfidf" else {}))
+        with pytest.raises(FileExistsError):
+            run(spark, source, os.path.join(scratch, name))
+    by_pair = [".!", ".", "x", "y", "z"]
+    assert _lines(os.path.join(scratch, "tf")) == [f"{t}#####f.txt\t1" for t in by_pair]
+    assert _lines(os.path.join(scratch, "wf")) == [f"{t}#####f.txt\t1.0" for t in by_pair]
+    assert _lines(os.path.join(scratch, "tfidf")) == [f"{t}#####f.txt\t1.0" for t in sorted(by_pair)]
+
+
 SCORE_CASES = [
     ("is#####f.txt\t1.0", ("is", "f.txt", 1.0)),
     ("######f.txt\t1.0", ("#", "f.txt", 1.0)),

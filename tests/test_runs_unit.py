@@ -43,6 +43,9 @@ def test_expand_paths_matches_plain_split(spark):
     (" /a , ,/a ", ["/a", "/a"]),
     ("/x/{a,b}/*.txt,/y", ["/x/{a,b}/*.txt", "/y"]),
     (",,", []),
+    ("/x/{a,{b,c}},/y", ["/x/{a,{b,c}}", "/y"]),
+    ("/x/{a,{b,c},d}/z}, /{y", ["/x/{a,{b,c},d}/z}", "/{y"]),
+    ("", []),
 ])
 def test_split_path_list(spark, arg, pieces):
     from termweave.functions.paths import split_path_list
