@@ -87,20 +87,26 @@ def _text(ids: np.ndarray, pieces: list[str]) -> str:
 
 
 def _join_places(width: str, pieces: Broadcast | None) -> Callable:
+    fields = [("doc_id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())]
+    schema = pa.schema(fields if pieces else fields[:2])
+
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words.column("number").to_numpy())
         ids = words.column("ids").combine_chunks().take(pa.array(order)).to_pylist()
         if docs.num_rows and docs.column("n_words")[0].as_py() != len(ids):
             raise RuntimeError("the documents changed between two reads; store them first")
-        out, texts = [], []
-        for planes in docs.column("places"):
-            places = np.frombuffer(zlib.decompress(planes.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
-            found = np.frombuffer(b"".join([ids[i] for i in places.tolist()]), width).astype("<u4")
-            out.append(found.tobytes())
-            if pieces:
-                texts.append(_text(found, pieces.value))
-        columns = {"doc_id": docs.column("doc_id"), "ids": pa.array(out, pa.binary())}
-        return pa.table(columns | ({"decoded": pa.array(texts, pa.string())} if pieces else {}))
+        parts = []
+        for part in docs.select(["doc_id", "places"]).to_batches(max_chunksize=500):
+            out, texts = [], []
+            for planes in part.column(1):
+                places = np.frombuffer(zlib.decompress(planes.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4")
+                found = np.frombuffer(b"".join([ids[i] for i in places.ravel().tolist()]), width).astype("<u4")
+                out.append(found.tobytes())
+                if pieces:
+                    texts.append(_text(found, pieces.value))
+            columns = [part.column(0), pa.array(out, pa.binary()), pa.array(texts, pa.string())]
+            parts.append(pa.RecordBatch.from_arrays(columns[:len(schema)], schema=schema))
+        return pa.Table.from_batches(parts, schema)
     return run
 
 
