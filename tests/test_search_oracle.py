@@ -7,6 +7,7 @@ import os
 import pytest
 
 from termweave.jobs import search as J
+from termweave.operators.search import match_all_terms
 from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 
 TABLES = ["search_queries", "documents", "corpus_files", "corpus_lines"]
@@ -33,3 +34,12 @@ def test_ranking_matches_sql(spark, job, sql, item, folder):
     value = 3
     assert_same_ranking(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, sql),
                         group=0, rank=1, item=item, value=value)
+
+
+def test_all_terms_must_be_held(spark):
+    queries = spark.createDataFrame([(1, "a b"), (2, "a"), (3, "a nowhere"), (4, None), (5, "b a a"), (6, "c b a")],
+                                    "query_id long, text string")
+    pairs = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("b", 2), ("b", 3), ("c", 3), ("c", 4), ("a", None)],
+                                  "term string, doc_id long")
+    found = {tuple(r) for r in match_all_terms(queries, pairs).collect()}
+    assert found == {(1, 2, 2), (1, 3, 2), (2, 1, 1), (2, 2, 1), (2, 3, 1), (2, None, 1), (5, 2, 2), (5, 3, 2), (6, 3, 3)}
