@@ -72,14 +72,15 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every piece of every document lies in the packed training sequences."""
-    return pack_table(_documents(spark, data_dir))
+    """Where every piece of every document lies in the packed training sequences, with its tokens' checksum."""
+    return pack_table(_documents(spark, data_dir)).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def pack_table(docs: DataFrame) -> DataFrame:
-    """Pieces of ``docs`` (``doc_id``, ``text``) with their checksum, sequence and offset."""
+    """Pieces of ``docs`` (``doc_id``, ``text``) with their token ids, sequence and offset."""
     pieces = packing.cut_documents(docs, read_tokenizer(tokenizer_path()), end_id=0, capacity=SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

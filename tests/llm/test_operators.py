@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from termweave.llm import exactdedup, fingerprints, packing, simhash, tokenfiles, wordtable
+from termweave.llm import exactdedup, fingerprints, jobs, packing, simhash, tokenfiles, wordtable
 from termweave.llm.storage import open_for_reading
 from termweave.llm.tokens import WordEncoder, read_tokenizer, tokenizer_path
 
@@ -204,6 +204,15 @@ def test_packing_fills_sequences_without_gaps(spark, docs, encoded, tokenizer):
     assert packing.pack(packing.cut_documents(_empty(spark), tokenizer, 0)).count() == 0
 
 
+def test_packed_table_holds_every_token(docs, encoded):
+    text = defaultdict(list)
+    for r in jobs.pack_table(docs).collect():
+        assert len(r.ids) == 4 * r.length and r.offset + r.length <= jobs.SEQUENCE_TOKENS
+        text[r.doc_id].append((r.start, bytes(r.ids)))
+    assert {i: b"".join(ids for _, ids in sorted(p)) for i, p in text.items()} == \
+        {i: _bytes([*ids, 0]) for i, ids in encoded.items()}
+
+
 def test_two_pieces_replace_a_smaller_one():
     plan = packing.plan_sequences({60: 1, 30: 1, 25: 1, 14: 1}, 100)
     first = sorted(plan[plan["sequence"] == 0]["length"])
