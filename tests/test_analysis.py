@@ -98,4 +98,11 @@ def test_hashed_neighbours_are_true_similar_pairs(spark, folder):
     assert got
     for a, b, c in got:
         assert a < b and (a, b) in exact and abs(exact[(a, b)] - c) < 1e-9
+    assert len(got) == len({(a, b) for a, b, _ in got})
     assert len(got) >= 0.5 * sum(1 for c in exact.values() if c >= 0.9)
+
+
+def test_hashed_neighbours_find_nine_in_ten_pairs(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    exact = rows_of_duck(duck(folder, ["documents"]), J.SIMILAR_DOCUMENT_PAIRS_SQL)
+    assert len(set(rows_of_spark(J.approx_similar_documents(spark, folder)))) >= 0.9 * len(exact) > 100
