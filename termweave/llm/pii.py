@@ -32,8 +32,8 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
-#: Every entity holds one of these characters or a title; most texts do not, and are searched no further.
-HINT = r"[0-9@=:]|(?<!\p{L})(?=[" + "".join(sorted({t[0] for g in TITLES.values() for t in g})) + "])(?:" + \
+#: Every entity holds one of these characters, a key's beginning or a title; most texts do not, and are searched no further.
+HINT = r"[0-9@=:]|AKIA|ASIA|(?<!\p{L})(?=[" + "".join(sorted({t[0] for g in TITLES.values() for t in g})) + "])(?:" + \
     "|".join(t for g in TITLES.values() for t in g) + r")\.? "
 GIVEN = {("latin", "male"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon"),
          ("latin", "female"): ("Alice", "Clara", "Emma", "Helena", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sofia"),
