@@ -2,7 +2,9 @@
 
 Every distinct entity gets one surrogate, made from a secret key: letters
 stand for letters and digits for digits, in the same format; names follow a
-title's gender and the script they are written in.  Surrogates are checked
+title's gender and the script they are written in.  An entity written in
+several ways is one: numbers count by their digits, secrets without their
+label, and people by given and family name.  Surrogates are checked
 against each other and against all entities found, and made anew until all
 differ, so who is the same and who is different stays visible.  All steps
 are built-in column functions.
@@ -35,6 +37,13 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d
 #: Every entity holds one of these characters, a key's beginning or a title; most texts do not, and are searched no further.
 HINT = r"[0-9@=:]|AKIA|ASIA|(?<!\p{L})(?=[" + "".join(sorted({t[0] for g in TITLES.values() for t in g})) + "])(?:" + \
     "|".join(t for g in TITLES.values() for t in g) + r")\.? "
+#: A secret's label and value; a person's title, given name if there is one, and family name.
+LABELLED = r"^([A-Za-z_-]+\s?[=:]\s?[\"']?)(.*)$"
+TITLED = r"^(\p{L}+\.? )(?:(\p{L}+) )?(\p{L}+)$"
+#: A word that may repeat a name without its title.
+NAME = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
+#: The country code at the beginning of a phone number's digits.
+COUNTRY = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 GIVEN = {("latin", "male"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon"),
          ("latin", "female"): ("Alice", "Clara", "Emma", "Helena", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sofia"),
          ("cyrillic", "male"): ("Антон", "Борис", "Денис", "Иван", "Максим", "Олег", "Павел", "Роман"),
@@ -73,21 +82,25 @@ def _part(value: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(value, pattern, group)
 
 
-def _person(value: Column, digest: Column, attempt: int) -> Column:
-    title = r"^(\p{L}+\.? )(\p{L}+)( \p{L}+)?$"
-    out = None
-    for script, (first, last) in FAMILY.items():
-        family = F.concat(_pick(first, _number(digest, 0, len(first))), _pick(last, _number(digest, 2, len(last))))
-        for n in range(attempt // 3):
-            family = F.concat(family, F.lit("-"), _pick(first, _number(digest, 4 * n + 10, len(first))),
-                              _pick(last, _number(digest, 4 * n + 12, len(last))))
-        for gender, titles in TITLES.items():
-            names = GIVEN[script, gender]
-            given = F.when(_part(value, title, 3) != "", F.concat(_pick(names, _number(digest, 6, len(names))), F.lit(" ")))
-            fits = value.rlike(f"^(?:{'|'.join(titles)})\\.? ") & value.rlike(
-                r"\p{IsCyrillic}+$" if script == "cyrillic" else r"[^\p{IsCyrillic}]$")
-            name = F.concat(_part(value, title, 1), F.coalesce(given, F.lit("")), family)
-            out = F.when(fits, name) if out is None else out.when(fits, name)
+def _script(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}$"), F.lit("cyrillic")).otherwise(F.lit("latin"))
+
+
+def _family(value: Column, digest: Column, attempt: int) -> Column:
+    """A made-up family name, longer in later attempts."""
+    def made(first: tuple[str, ...], last: tuple[str, ...]) -> Column:
+        return F.concat_ws("-", *[F.concat(_pick(first, _number(digest, 4 * n, len(first))), _pick(last, _number(digest, 4 * n + 2, len(last))))
+                                  for n in range(attempt // 3 + 1)])
+
+    return F.when(_script(value) == "cyrillic", made(*FAMILY["cyrillic"])).otherwise(made(*FAMILY["latin"]))
+
+
+def _given(kind: Column, value: Column, digest: Column, attempt: int) -> Column:
+    """A given name of the same gender and script, or several in later attempts."""
+    out = F.lit(None).cast("string")
+    for (script, gender), names in GIVEN.items():
+        made = F.concat_ws("-", *[_pick(names, _number(digest, 2 * n, len(names))) for n in range(attempt + 1)])
+        out = F.when((kind == gender) & (_script(value) == script), made).otherwise(out)
     return out
 
 
@@ -99,17 +112,23 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
                      _pick(("com", "net", "org"), _number(digest, 50, 3)))
     octets = [_number(digest, at, 256).cast("string") for at in (0, 2, 4)]
     first = F.lit("10") if attempt < 4 else (_number(digest, 6, 14) + 240).cast("string")
-    phone = F.concat(_part(value, r"^(\+\d{1,3}(?=[ (-])|\+\d)", 1), F.regexp_replace(masked, r"^(\+\d{1,3}(?=[ (-])|\+\d)", ""))
+    country = _part(value, COUNTRY, 1)
+    phone = F.concat(country, F.substring(masked, F.length(country) + 1, F.lit(30)))
     if attempt < 4:
-        phone = F.regexp_replace(phone, r"^(\+1 \(\d{3}\)) \d{3}", "$1 555")
-    named = r"^([A-Za-z_-]+\s?[=:]\s?[\"']?)(.*)$"
+        phone = F.when(value.rlike(r"^1\d{10}$"), F.regexp_replace(phone, r"^(1\d{3})\d{3}", "$1555")).otherwise(phone)
     return (F.when(kind == "email", email)
-            .when(kind == "secret", F.concat(_part(value, named, 1), _same_format(_part(value, named, 2), digest)))
             .when(kind == "key", F.concat(F.substring(value, 1, 4), F.substring(masked, 5, 16)))
             .when(kind == "address", F.concat_ws(".", first, *octets)).when(kind == "phone", phone)
             .when(kind == "card", F.concat(F.substring(value, 1, 1), F.substring(masked, 2, 30)))
             .when(kind == "account", F.concat(F.substring(value, 1, 2), F.substring(masked, 3, 40)))
-            .when(kind == "person", _person(value, digest, attempt)).otherwise(masked))
+            .when(kind == "person", _family(value, digest, attempt))
+            .when(kind.isin(*TITLES), _given(kind, value, digest, attempt)).otherwise(masked))
+
+
+def _written_like(entity: Column, digits: Column) -> Column:
+    """``digits`` with the blanks and signs that ``entity`` has between its own."""
+    return F.array_join(F.zip_with(F.split(entity, "[0-9]", -1), F.concat(F.split(digits, ""), F.array(F.lit(""))),
+                                   lambda gap, digit: F.concat(gap, F.coalesce(digit, F.lit("")))), "")
 
 
 def _found(text: Column) -> Column:
@@ -117,19 +136,29 @@ def _found(text: Column) -> Column:
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """``(entity, surrogate)`` for the distinct values of the column ``entity``.
+    """``(entity, surrogate, names)`` for the distinct values of the column ``entity``.
 
-    No two entities share a surrogate, and none is itself an entity, except
-    that e-mail addresses differing only in case are the same and share one.
+    No two entities share a surrogate, and none is itself an entity.  Entities
+    that differ only in how they are written are the same and share one, each
+    in its own format.  ``names`` has a person's names with their surrogates.
     """
-    kind = F.coalesce(*[F.when(F.col("entity").rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("other"))
-    named = entities.distinct().withColumn("kind", kind).withColumn(
-        "value", F.when(F.col("kind") == "email", F.lower("entity")).otherwise(F.col("entity")))
+    entity, kind = F.col("entity"), F.col("kind")
+    found = F.coalesce(*[F.when(entity.rlike(f"^(?:{p})$"), F.lit(k)) for k, p in PATTERNS.items()], F.lit("other"))
+    value = (F.when(kind == "email", F.lower(entity)).when(kind == "secret", _part(entity, LABELLED, 2))
+             .when(kind.isin("phone", "card", "social"), F.regexp_replace(entity, "[^0-9]", ""))
+             .when(kind == "person", _part(entity, TITLED, 3)).otherwise(entity))
+    gender = F.when(entity.rlike(f"^(?:{'|'.join(TITLES['male'])})\\.? "), F.lit("male")).otherwise(F.lit("female"))
+    named = (entities.distinct().withColumn("kind", found).withColumn("value", value)
+             .withColumn("label", F.when(kind == "secret", _part(entity, LABELLED, 1)).when(kind == "person", _part(entity, TITLED, 1)))
+             .withColumn("given", F.when(kind == "person", F.nullif(_part(entity, TITLED, 2), F.lit(""))))
+             .withColumn("gender", F.when(F.col("given").isNotNull(), gender))
+             .withColumn("kind", F.when((kind == "secret") & F.col("value").rlike(f"^{PATTERNS['key']}$"), F.lit("key")).otherwise(kind)))
     named = stored(named, "entities")
-    waiting, done = named.select("kind", "value").distinct(), None
-    known = named.select(F.col("entity").alias("surrogate")).union(named.select("value")).distinct()
+    given = named.where("given IS NOT NULL").select(F.col("gender").alias("kind"), F.col("given").alias("value"))
+    waiting, done = named.select("kind", "value").union(given).distinct(), None
+    known = named.select(entity.alias("surrogate")).union(waiting.select("value")).distinct()
     for attempt in count():
-        made = waiting.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), key, attempt))
+        made = waiting.withColumn("surrogate", _surrogate(kind, F.col("value"), key, attempt))
         free = made.join(known, "surrogate", "left_anti")
         free = free if done is None else free.join(done, "surrogate", "left_anti")
         won = stored(free.groupBy("surrogate").agg(F.min(F.struct("value", "kind")).alias("by"))
@@ -137,13 +166,31 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         done = won if done is None else done.union(won)
         waiting = stored(waiting.join(won, ["kind", "value"], "left_anti"), "entities-left")
         if waiting.isEmpty():
-            return named.join(done, ["kind", "value"]).select("entity", "surrogate")
+            break
+    firsts = done.where(kind.isin(*TITLES)).select(kind.alias("gender"), F.col("value").alias("given"), F.col("surrogate").alias("first"))
+    new = F.col("surrogate")
+    written = (F.when(kind.isin("phone", "card", "social"), _written_like(entity, new))
+               .when(kind == "person", F.concat("label", F.coalesce(F.concat("first", F.lit(" ")), F.lit("")), new))
+               .otherwise(F.concat(F.coalesce("label", F.lit("")), new)))
+    names = F.when(kind == "person", F.filter(F.array(F.struct(F.col("value").alias("name"), new.alias("new")),
+                                                      F.struct(F.col("given").alias("name"), F.col("first").alias("new"))),
+                                              lambda n: n["name"].isNotNull())).otherwise(F.array())
+    return (named.join(done, ["kind", "value"]).join(firsts, ["gender", "given"], "left")
+            .select("entity", written.alias("surrogate"), names.alias("names")))
+
+
+def _without_names(gap: Column) -> Column:
+    """Text between entities with the names of the column ``names`` replaced."""
+    words = F.concat(F.regexp_extract_all(gap, F.lit(NAME), F.lit(0)), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.split(gap, NAME, -1), words, lambda rest, word: F.concat(
+        rest, F.coalesce(F.element_at("names", word), word))), "")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every entity in ``text`` replaced by its surrogate; other columns stay as they are.
 
-    Whole texts are searched.  Null and empty texts, and texts without an
+    Whole texts are searched.  Names found with a title are also replaced where
+    the same text repeats them without one.  Null and empty texts, and texts without an
     entity, are returned unchanged and are not shuffled.  The same entity has
     the same surrogate in all rows, and with the same ``key`` in later runs
     unless a new entity competes for it.
@@ -155,8 +202,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     in_text = rows.select("sha", F.explode(F.array_distinct(_found(F.col("row.text")))).alias("entity")).distinct()
     in_text = stored(in_text, "entities-by-text")
     pairs = in_text.join(surrogates(in_text.select("entity"), key), "entity")
-    tables = pairs.groupBy("sha").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("table"))
+    tables = pairs.groupBy("sha").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("table"),
+                                      F.array_sort(F.array_distinct(F.flatten(F.collect_list("names")))).alias("all"))
+    once = F.transform(F.array_distinct(F.col("all.name")), lambda name: F.element_at(F.filter("all", lambda n: n["name"] == name), 1))
+    tables = tables.select("sha", "table", F.map_from_entries(once).alias("names"))
     gaps = F.split("row.text", ANY, -1)
+    gaps = F.when(F.size("names") > 0, F.transform(gaps, _without_names)).otherwise(gaps)
     filled = F.zip_with(gaps, F.concat(_found(F.col("row.text")), F.array(F.lit(""))),
                         lambda gap, entity: F.concat(gap, F.coalesce(F.element_at("table", entity), entity)))
     changed = rows.join(tables, "sha").select("row", F.array_join(filled, "").alias("new"))
