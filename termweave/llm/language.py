@@ -107,20 +107,22 @@ def _log_shares(counts: pd.DataFrame, item: str, languages: list[str], least: in
     return shares.sub(shares.mean(axis=1), axis=0)[table.sum(axis=1) >= least]
 
 
-def train_language_model(docs: DataFrame, max_docs: int = 6_000, least: int = 3) -> LanguageModel:
+def train_language_model(docs: DataFrame, docs_per_language: int = 2_000, least: int = 3) -> LanguageModel:
     """Count words and n-grams by language in labelled ``docs`` (``text``, ``lang``).
 
-    Whole texts of about ``max_docs`` documents at most are counted, drawn by
-    a hash of the text; this also bounds the model.  Words and n-grams seen
+    Whole texts of about ``docs_per_language`` documents of each language are
+    counted, drawn by a hash of the text, or all if it has fewer; so a rare
+    language is learnt however large the others grow.  Words and n-grams seen
     fewer than ``least`` times are left to the shorter n-grams.  Languages
     are ranked alike however many documents each has.
     """
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL").select(F.col("lang").cast("string"), "text")
-    total = rows.count()
-    if not total:
+    if rows.isEmpty():
         raise ValueError("no text has a language")
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * max_docs / total)
-    drawn = drawn if not drawn.isEmpty() else rows
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("text"), F.lit(1_000_000)))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"), F.min("place").alias("first"))
+    drawn = rows.join(F.broadcast(sizes), "lang").where(
+        (F.col("place") < 1_000_000 * docs_per_language / F.col("size")) | (F.col("place") == F.col("first")))
     words = (drawn.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
              .groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))).toPandas()
     languages = sorted(words["lang"].unique())
