@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termweave.llm import exactdedup, fingerprints, language, packing, pii, quality, simhash, tokenfiles, wordtable
+from termweave.llm import (batchsearch, exactdedup, fingerprints, language, ngrams, packing, pii, quality, simhash,
+                           tokenfiles, wordtable)
 from termweave.llm.tokens import read_tokenizer, tokenizer_path
 from termweave.session import fresh_dir
 from termweave.sources.tables import read_table
@@ -89,3 +90,15 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item, to find passages that leaked into the corpus."""
+    return batchsearch.rank_for_queries(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learnt from those outside a held-out fifth."""
+    docs = _documents(spark, data_dir)
+    model = ngrams.train_text_model(docs.where(_fold(5) != 1))
+    return ngrams.score_texts(docs.withColumn("held_out", _fold(5) == 1), model)
