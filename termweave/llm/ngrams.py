@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -35,6 +36,8 @@ LEAST_PAIRS = 2
 PRIOR = 50.0
 #: Words of at least this share of all tokens, a million at most, have their exact counts sent to the workers.
 FREQUENT = 1e-6
+#: Bytes of text that a task counts and scores at a time.
+COUNTED_AT_ONCE, SCORED_AT_ONCE = 1 << 25, 1 << 22
 #: Stands for the end of a text, and for what precedes its first word.
 END = b""
 
@@ -112,6 +115,14 @@ class CountFilter:
         return found[places]
 
 
+def _shares(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Batches cut where their texts come to ``size`` bytes, so that memory does not depend on how long texts are."""
+    for batch in batches:
+        share = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False)) // size
+        cuts = [0, *(np.flatnonzero(np.diff(share)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
 @dataclass
 class TextModel:
     """What ``score_texts`` needs: exact word counts, frequent ones among them, and the filter's parts."""
@@ -125,8 +136,8 @@ class TextModel:
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and pairs of each batch with their number."""
-    for batch in batches:
-        tokens, _ = token_hashes(batch.column(0).to_pylist())
+    for batch in _shares(batches, COUNTED_AT_ONCE):
+        tokens, _ = token_hashes(batch.column("text").to_pylist())
         for pair, items in enumerate((tokens, pair_hashes(tokens))):
             found, n = np.unique(items, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), pair == 1)), pa.array(found.view(np.int64)), pa.array(n)],
@@ -208,7 +219,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
 
     def look_up(part: Broadcast) -> Callable:
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _shares(batches, SCORED_AT_ONCE):
                 _, sizes, levels = read(batch, part)
                 cuts = np.split(levels.T, np.cumsum(sizes)[:-1])
                 yield batch.set_column(2, "levels", pa.array([c.tobytes() for c in cuts], pa.binary()))
@@ -217,7 +228,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     def finish(part: Broadcast) -> Callable:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items, logs = frequent.value
-            for batch in batches:
+            for batch in _shares(batches, SCORED_AT_ONCE):
                 tokens, sizes, levels = read(batch, part)
                 starts = np.cumsum(sizes) - sizes
                 chances = _log_probabilities(levels[0], levels[1], total, distinct)

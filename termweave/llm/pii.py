@@ -1,8 +1,9 @@
 """Replacing personal data and secrets with surrogates of the same kind.
 
 Every distinct entity gets one surrogate, made from a secret key: letters
-stand for letters and digits for digits, in the same format; names follow a
-title's gender and the script they are written in.  An entity written in
+stand for letters and digits for digits, in the same format, with check digits
+that fit; names follow a title's gender and the script they are written in.
+People are known by a title or by the words around their full name.  An entity written in
 several ways is one: numbers count by their digits, secrets without their
 label, and people by given and family name.  Surrogates are checked
 against each other and against all entities found, and made anew until all
@@ -19,32 +20,53 @@ from pyspark.sql import functions as F
 
 from termweave.llm.storage import stored
 
-TITLES = {"male": ("Mr", "Herr", "Sr", "Señor", "Monsieur", "Господин"),
+TITLES = {"neutral": ("Dr", "Prof", "Doctor", "Professor"),
+          "male": ("Mr", "Herr", "Sr", "Señor", "Monsieur", "Господин"),
           "female": ("Mrs", "Ms", "Miss", "Frau", "Sra", "Señora", "Mme", "Madame", "Госпожа")}
+_TITLE = "(?:" + "|".join(t for group in TITLES.values() for t in group) + r")\.?"
+_NAMES = r"\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}+(?!\p{L})"
+#: Words before or after a full name that tell a person; so does a titled person followed by "and".
+INTRODUCED = ("name is", "named", "Dear", "Hello", "Hi", "signed", "regards,", "Sincerely,", "heiße", "namens", "appelle", "nommé",
+              "nommée", "llamo", "llamado", "llamada", "зовут")
+ACTING = ("said", "says", "wrote", "writes", "told", "asked", "replied", "answered", "explained", "lives", "works", "sagte", "schrieb",
+          "wohnt", "fragte", "écrit", "habite", "répond", "dijo", "escribió", "vive", "сказал", "сказала", "написал", "написала")
+_ACTING = f"(?:{'|'.join(ACTING)})(?!\\p{{L}})"
 #: Kind and pattern of each entity; the first that fits decides.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}(?![\w-])",
-    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?[A-Za-z0-9+/_-]{12,}+",
+    "email": r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9.-]+\.[A-Za-z]{2,}(?![\w-])",
+    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)\s?[=:]\s?[\"']?(?=[+/_-]*+[A-Za-z0-9])[A-Za-z0-9+/_-]{12,}+",
     "key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[0-9A-Z]{16}(?![A-Za-z0-9])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)",
     "phone": r"\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)",
     "card": r"(?<![\d+])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}[A-Z0-9]{4}\d{7}[A-Z0-9]{0,16}(?![A-Za-z0-9])",
-    "person": rf"(?<!\p{{L}})(?:{'|'.join(t for g in TITLES.values() for t in g)})\.? \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "person": rf"(?<!\p{{L}})(?:{_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?|{_NAMES})",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
-#: Every entity holds one of these characters, a key's beginning or a title; most texts do not, and are searched no further.
-HINT = r"[0-9@=:]|AKIA|ASIA|(?<!\p{L})(?=[" + "".join(sorted({t[0] for g in TITLES.values() for t in g})) + "])(?:" + \
-    "|".join(t for g in TITLES.values() for t in g) + r")\.? "
+#: In a text, a full name without a title needs one of these beside it.
+IN_TEXT = PATTERNS | {"person": rf"(?<!\p{{L}})(?:{_TITLE} \p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?|"
+                      rf"(?={_NAMES})(?:(?<=(?:{'|'.join(INTRODUCED)}) )|(?<={_TITLE} \p{{Lu}}\p{{Ll}}{{1,20}}(?: \p{{Lu}}\p{{Ll}}{{1,20}})? and )"
+                      rf"|(?={_NAMES} {_ACTING})){_NAMES})"}
+ANY = "|".join(f"(?:{p})" for p in IN_TEXT.values()).replace(r"([ -]?)\d{4}\1\d{4}\1", r"(?<gap>[ -]?)\d{4}\k<gap>\d{4}\k<gap>")
+#: Every entity holds one of these characters, a key's beginning, or a title or another word that tells a person; most texts do
+#: not, and are searched no further.
+HINT = rf"[0-9@=:]|AKIA|ASIA|(?<!\p{{L}})(?:(?:{'|'.join(INTRODUCED)}|{_TITLE}) \p{{Lu}}|(?<=\p{{Ll}} ){_ACTING})"
 #: A secret's label and value; a person's title, given name if there is one, and family name.
 LABELLED = r"^([A-Za-z_-]+\s?[=:]\s?[\"']?)(.*)$"
-TITLED = r"^(\p{L}+\.? )(?:(\p{L}+) )?(\p{L}+)$"
+TITLED = rf"^({_TITLE} )?(?:(\p{{L}}+) )?(\p{{L}}+)$"
+#: Names that are also months, colours or other common words; on their own they are names only where the words around them say so.
+COMMON = ("April", "May", "June", "August", "Brown", "White", "Black", "Green", "Gray", "Grey", "Gold", "Silver", "Young", "Long", "Short",
+          "Small", "Little", "Rich", "Wise", "Strong", "Sharp", "Price", "Bush", "Wood", "Woods", "Stone", "Hill", "Rivers", "Lake", "Snow",
+          "Winter", "Summer", "King", "Church", "Bishop", "Pope", "Page", "Cook", "Baker", "Mark", "Grace", "Hope", "Faith", "Joy", "Rose",
+          "Will", "Bill", "Art", "Klein", "Lang", "Weiß", "Schwarz", "König", "Sommer", "Petit", "Blanc", "Blanco", "Rico", "Rey")
 #: A word that may repeat a name without its title.
-NAME = r"(?<!\p{L})\p{Lu}\p{Ll}+(?!\p{L})"
+NAME = (rf"(?<!\p{{L}})(?:(?!(?:{'|'.join(COMMON)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+(?!\p{{L}})|(?<!(?:in|on|since|until|from|last|next|im|en) )"
+        rf"(?:{'|'.join(COMMON)})(?!\p{{L}})(?=$|['’]s|[.,;:!?)\n]| (?:and|or) | \p{{Lu}}| {_ACTING}))")
 #: The country code at the beginning of a phone number's digits.
 COUNTRY = r"^(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-GIVEN = {("latin", "male"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon"),
+GIVEN = {("latin", "neutral"): ("Alex", "Chris", "Jamie", "Kim", "Robin", "Sam", "Toni", "Jordan"),
+         ("cyrillic", "neutral"): ("Саша", "Женя", "Валя", "Слава"),
+         ("latin", "male"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Simon"),
          ("latin", "female"): ("Alice", "Clara", "Emma", "Helena", "Irene", "Julia", "Laura", "Nora", "Olivia", "Sofia"),
          ("cyrillic", "male"): ("Антон", "Борис", "Денис", "Иван", "Максим", "Олег", "Павел", "Роман"),
          ("cyrillic", "female"): ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Юлия")}
@@ -104,11 +126,38 @@ def _given(kind: Column, value: Column, digest: Column, attempt: int) -> Column:
     return out
 
 
+def _mod97(code: Column) -> Column:
+    """The remainder by 97 of an account code read as a number, with A as 10 and so on."""
+    def add(sum_: Column, char: Column) -> Column:
+        return F.when(char.rlike("[0-9]"), sum_ * 10 + F.ascii(char) - 48).otherwise(sum_ * 100 + F.ascii(char) - 55) % 97
+
+    return F.aggregate(F.split(code, ""), F.lit(0), add)
+
+
+def _genuine(entity: Column) -> Column:
+    """Whether the check digits of a card or account number fit; true for everything else."""
+    return (F.when(entity.rlike(f"^(?:{PATTERNS['card']})$"), F.call_function("luhn_check", F.regexp_replace(entity, "[^0-9]", "")))
+            .when(entity.rlike(f"^(?:{PATTERNS['account']})$"), _mod97(F.concat(F.substring(entity, 5, 30), F.substring(entity, 1, 4))) == 1)
+            .otherwise(F.lit(True)))
+
+
+def _with_check_digit(number: Column) -> Column:
+    """A card number from all its digits but the last."""
+    return F.concat(number, F.filter(F.array(*map(F.lit, "0123456789")), lambda digit: F.call_function("luhn_check", F.concat(number, digit)))[0])
+
+
 def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
+    """A made-up value of the same kind; later attempts make short ones longer, so there are always enough."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(attempt), kind, value), 512)
+    # As the only item of an array, the digest is worked out once and not for every character.
+    return F.transform(F.array(digest), lambda drawn: _drawn_from(drawn, kind, value, attempt))[0]
+
+
+def _drawn_from(digest: Column, kind: Column, value: Column, attempt: int) -> Column:
     masked = _same_format(value, digest)
-    host = r"^.*@((?:[^.@]+\.)*)[^.@]+\.[^.@]+$"
-    email = F.concat(_part(masked, "^([^@]*)@", 1), F.lit("@"), _part(masked, host, 1), F.lit("example."),
+    longer = F.translate(F.substring(digest, 60, min(attempt // 3 * 2, 60)), "0123456789", "ghijklmnop")
+    host = r"^.*@(.*\.)?[^.@]+\.[^.@]+$"
+    email = F.concat(_part(masked, "^([^@]*)@", 1), longer, F.lit("@"), _part(masked, host, 1), F.lit("example."),
                      _pick(("com", "net", "org"), _number(digest, 50, 3)))
     octets = [_number(digest, at, 256).cast("string") for at in (0, 2, 4)]
     first = F.lit("10") if attempt < 4 else (_number(digest, 6, 14) + 240).cast("string")
@@ -116,13 +165,15 @@ def _surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     phone = F.concat(country, F.substring(masked, F.length(country) + 1, F.lit(30)))
     if attempt < 4:
         phone = F.when(value.rlike(r"^1\d{10}$"), F.regexp_replace(phone, r"^(1\d{3})\d{3}", "$1555")).otherwise(phone)
+    country_code, account = F.substring(value, 1, 2), F.substring(masked, 5, 40)
     return (F.when(kind == "email", email)
             .when(kind == "key", F.concat(F.substring(value, 1, 4), F.substring(masked, 5, 16)))
             .when(kind == "address", F.concat_ws(".", first, *octets)).when(kind == "phone", phone)
-            .when(kind == "card", F.concat(F.substring(value, 1, 1), F.substring(masked, 2, 30)))
-            .when(kind == "account", F.concat(F.substring(value, 1, 2), F.substring(masked, 3, 40)))
+            .when(kind == "card", _with_check_digit(F.concat(F.substring(value, 1, 1), F.substring(masked, 2, 14))))
+            .when(kind == "account", F.concat(country_code, F.lpad((98 - _mod97(F.concat(account, country_code, F.lit("00")))).cast("string"), 2, "0"), account))
             .when(kind == "person", _family(value, digest, attempt))
-            .when(kind.isin(*TITLES), _given(kind, value, digest, attempt)).otherwise(masked))
+            .when(kind.isin(*TITLES), _given(kind, value, digest, attempt))
+            .when(kind == "secret", F.concat(masked, longer)).otherwise(masked))
 
 
 def _written_like(entity: Column, digits: Column) -> Column:
@@ -147,7 +198,10 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     value = (F.when(kind == "email", F.lower(entity)).when(kind == "secret", _part(entity, LABELLED, 2))
              .when(kind.isin("phone", "card", "social"), F.regexp_replace(entity, "[^0-9]", ""))
              .when(kind == "person", _part(entity, TITLED, 3)).otherwise(entity))
-    gender = F.when(entity.rlike(f"^(?:{'|'.join(TITLES['male'])})\\.? "), F.lit("male")).otherwise(F.lit("female"))
+    gender = F.lit("neutral")
+    for sex in ("male", "female"):
+        usual = F.col("given").isin(*[name for (_, of), names in GIVEN.items() if of == sex for name in names])
+        gender = F.when(entity.rlike(f"^(?:{'|'.join(TITLES[sex])})\\.? ") | (usual & (gender == "neutral")), F.lit(sex)).otherwise(gender)
     named = (entities.distinct().withColumn("kind", found).withColumn("value", value)
              .withColumn("label", F.when(kind == "secret", _part(entity, LABELLED, 1)).when(kind == "person", _part(entity, TITLED, 1)))
              .withColumn("given", F.when(kind == "person", F.nullif(_part(entity, TITLED, 2), F.lit(""))))
@@ -199,7 +253,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     has = F.when(text.rlike(HINT), text.rlike(ANY)).otherwise(F.lit(False))
     rows = docs.where(has).select(F.struct(*docs.columns).alias("row"))
     rows = rows.withColumn("sha", F.sha2("row.text", 256))
-    in_text = rows.select("sha", F.explode(F.array_distinct(_found(F.col("row.text")))).alias("entity")).distinct()
+    in_text = rows.select("sha", F.explode(F.array_distinct(_found(F.col("row.text")))).alias("entity")).distinct().where(_genuine(F.col("entity")))
     in_text = stored(in_text, "entities-by-text")
     pairs = in_text.join(surrogates(in_text.select("entity"), key), "entity")
     tables = pairs.groupBy("sha").agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("table"),
@@ -210,6 +264,6 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.when(F.size("names") > 0, F.transform(gaps, _without_names)).otherwise(gaps)
     filled = F.zip_with(gaps, F.concat(_found(F.col("row.text")), F.array(F.lit(""))),
                         lambda gap, entity: F.concat(gap, F.coalesce(F.element_at("table", entity), entity)))
-    changed = rows.join(tables, "sha").select("row", F.array_join(filled, "").alias("new"))
+    changed = rows.join(tables, "sha", "left").select("row", F.array_join(filled, "").alias("new"))
     changed = changed.select(*[F.col("new").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
     return docs.where(~has).union(changed)
