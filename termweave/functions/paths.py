@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -61,3 +62,30 @@ def split_path_list_local(arg: str) -> list[str]:
             cur.append(ch)
     out.append("".join(cur))
     return [p.strip() for p in out if p.strip()]
+
+
+def folder_name(path) -> Column:
+    """Text before the last '/'."""
+    return F.regexp_replace(_col(path), "/[^/]*$", "")
+
+
+def glob_regex(path) -> Column:
+    """The regular expression of a path pattern: '*' and '?' stay within a folder name, '{a,b}' is either text.
+
+    Braces that do not pair up stand for themselves.
+    """
+    def depth(now: Column, char: Column) -> Column:
+        return F.when(now < 0, now).otherwise(now + F.when(char == "{", 1).when(char == "}", -1).otherwise(0))
+
+    paired = F.aggregate(F.split(_col(path), ""), F.lit(0), depth) == 0
+    plain = F.regexp_replace(_col(path), r"[.+^$|()\[\]\\]", r"\\$0")
+    plain = F.replace(F.replace(plain, F.lit("?"), F.lit("[^/]")), F.lit("*"), F.lit("[^/]*"))
+    either = plain
+    for sign, regex in (("{", "(?:"), ("}", ")"), (",", "|")):
+        either = F.replace(either, F.lit(sign), F.lit(regex))
+    return F.concat(F.lit("^(?:"), F.when(paired, either).otherwise(F.regexp_replace(plain, "[{}]", r"\\$0")), F.lit(r")\z"))
+
+
+def fixed_folder(path) -> Column:
+    """The folder that every match of a path pattern lies in, as far as the pattern names it outright."""
+    return F.regexp_extract(_col(path), "^([^*?{]*)/", 1)

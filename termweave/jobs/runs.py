@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.scores import NUMBER_PATTERN, is_score_line
+from termweave.functions.text import TOKEN_PATTERN, text_terms
+from termweave.jobs.files import FILE_CTE, FILE_LINES_SQL, READABLE_SQL, read_corpus_files
 from termweave.operators import runs as R
+from termweave.operators.tokenize import tokenize
 from termweave.operators.weights import (
     check_n_docs,
     idf_column,
@@ -21,8 +24,8 @@ from termweave.operators.weights import (
     n_docs_column,
 )
 from termweave.plans.corpus import term_frequency
-from termweave.session import fresh_dir
-from termweave.sources import weightstore
+from termweave.session import cut_lineage, fresh_dir
+from termweave.sources import listing, weightstore
 from termweave.sources.scorefiles import parse_lines, parse_lines_quarantined, require_score_lines
 from termweave.sources.tables import read_table
 
@@ -108,6 +111,27 @@ DIFF_SCORE_RUNS_SQL = (
     "CASE WHEN nb = 1 THEN vb END AS value_b FROM s WHERE status IS NOT NULL")
 
 
+_GLOB = ("'^(?:' || replace(replace(replace(replace(replace(regexp_replace(path, '[.+^$|()\\[\\]\\\\]', '\\\\\\0', 'g'), '?', '[^/]'), "
+         "'*', '[^/]*'), '{{', '(?:'), '}}', ')'), ',', '|') || ')$'").replace("{{", "{").replace("}}", "}")
+# Over a view ``run_paths`` with the rows of ``expand_input_paths``.
+REPLAY_TFIDF_RUNS_SQL = (
+    f"WITH {READABLE_SQL}, valid AS (SELECT run_id, n_docs FROM ({VALIDATE_RUN_ARGUMENTS_SQL}) WHERE status = 'valid'), "
+    f"reads AS (SELECT p.run_id, r.file_id FROM run_paths p JOIN valid USING (run_id) JOIN readable r ON "
+    f"regexp_matches(r.path, {_GLOB.replace('(path', '(p.path')}) OR regexp_matches(regexp_replace(r.path, '/[^/]*$', ''), {_GLOB.replace('(path', '(p.path')})), "
+    f"{FILE_LINES_SQL}, pieces AS (SELECT doc_id, file_id, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line FROM flines), "
+    f"tokens AS (SELECT doc_id, file_id, unnest(regexp_extract_all(line, '{TOKEN_PATTERN}')) AS term FROM pieces), "
+    "counts AS (SELECT run_id, term, doc_id, count(*) AS tf FROM tokens JOIN reads USING (file_id) GROUP BY ALL), "
+    "freq AS (SELECT run_id, term, count(*) AS df FROM counts GROUP BY ALL) SELECT run_id, term, doc_id, "
+    "(1 + log10(tf)) * log10(CAST(n_docs AS DOUBLE) / df) AS tfidf FROM counts JOIN freq USING (run_id, term) JOIN valid USING (run_id)")
+INDEX_FRESHNESS_SQL = (
+    f"WITH {FILE_CTE}, held AS (SELECT DISTINCT doc_id FROM tokens), listed AS (SELECT name AS doc_id, max(modified_at) AS modified_at "
+    "FROM readable JOIN corpus_files USING (file_id) WHERE name IN (SELECT doc_id FROM held) GROUP BY name), "
+    f"saved AS (SELECT DISTINCT doc_id, started_at AS indexed_at FROM ({UPSERT_SAVED_WEIGHTS_SQL}) JOIN index_runs USING (run_id)) "
+    "SELECT doc_id, CASE WHEN indexed_at IS NULL THEN 'new' WHEN modified_at IS NULL THEN 'removed' "
+    "WHEN modified_at > indexed_at THEN 'stale' ELSE 'current' END AS status, modified_at, indexed_at "
+    "FROM listed FULL JOIN saved USING (doc_id)")
+
+
 def _score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_lines").select(*LINE_KEYS, "line")
 
@@ -317,3 +341,32 @@ def incremental_tfidf_refresh(spark: SparkSession, data_dir: str, path: str | No
     target = path or fresh_dir(spark, "refreshed-scores")
     refreshed.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def replay_tfidf_runs(spark: SparkSession, data_dir: str, unusable_path: str | None = None) -> DataFrame:
+    """Every logged TF-IDF run again, from its raw arguments: its paths' files scored with its own document count.
+
+    Runs whose document count is unusable are written to a table of their own
+    with the reason.
+    """
+    checked = validate_run_arguments(spark, data_dir)
+    checked.where("status <> 'valid'").select("run_id", "status").write.mode("errorifexists").parquet(
+        unusable_path or fresh_dir(spark, "unusable-runs"))
+    runs = checked.where("status = 'valid'")
+    files = listing.readable_files(read_table(spark, data_dir, "corpus_files"))
+    paths = expand_input_paths(spark, data_dir).join(runs.select("run_id"), "run_id", "left_semi")
+    run_files = cut_lineage(paths.join(R.match_listing(paths, files), "path").select("run_id", "file_id"))
+    lines = read_corpus_files(spark, data_dir).join(run_files.select("file_id").distinct(), "file_id", "left_semi")
+    counts = tokenize(lines, keep=("file_id",)).groupBy("file_id", "doc_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    return R.replay_scores(runs, run_files, counts)
+
+
+def index_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents must be indexed, indexed again or removed, by the saved weights and the file listing."""
+    runs = _runs(spark, data_dir).select("run_id", "started_at")
+    saved = R.current_rows_per_document(_saved(spark, data_dir), runs).select("doc_id", "run_id")
+    files = read_table(spark, data_dir, "corpus_files")
+    with_terms = read_corpus_files(spark, data_dir).where(F.size(text_terms("text")) > 0).select("doc_id").distinct()
+    listed = (listing.readable_files(files).join(files.select("file_id", "modified_at"), "file_id").join(with_terms, "doc_id", "left_semi")
+              .groupBy("doc_id").agg(F.max("modified_at").alias("modified_at")))
+    return R.compare_with_listing(saved, runs, listed)

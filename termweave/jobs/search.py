@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.functions.text import TOKEN_PATTERN
 from termweave.jobs.documents import DOC_CTE, N_DOCS_SQL
-from termweave.jobs.files import FILE_CTE, N_FILES_SQL, file_tfidf
+from termweave.jobs.files import FILE_CTE, N_FILES_SQL, file_tfidf, read_corpus_files, tokenize_file_lines
+from termweave.operators import phrases
 from termweave.operators import search as S
+from termweave.operators.spelling import suggest_words
 from termweave.operators.weights import document_frequency, n_docs_column
 from termweave.plans import corpus as plans
+from termweave.session import cut_lineage
 from termweave.sources.tables import read_table
 
 
@@ -25,6 +29,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 _QUERY_CTE = ("qlines AS (SELECT query_id, lang, unnest(regexp_split_to_array(text, '\\r\\n|\\r|\\n')) AS line "
               "FROM search_queries), qterms AS (SELECT DISTINCT query_id, lang, "
               f"unnest(regexp_extract_all(line, '{TOKEN_PATTERN}')) AS term FROM qlines)")
+QUERY_TERMS_SQL = f"WITH {_QUERY_CTE} SELECT query_id, term FROM qterms"
 _SCORES_SQL = ("freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term), scores AS (SELECT term, doc_id, "
                "(1 + log10(tf)) * log10(CAST({n} AS DOUBLE) / df) AS tfidf FROM counts JOIN freq USING (term))")
 
@@ -58,6 +63,25 @@ LANGUAGE_TERM_PROFILES_SQL = (
     "r AS (SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY lift DESC, term) AS INTEGER) AS rank, "
     "term, lift, n_queries FROM s) SELECT * FROM r WHERE rank <= 10")
 
+# DuckDB: the tokens of each query and of each piece of a file's lines, as lists in reading order.
+_TOKEN_LIST = "flatten(list_transform(regexp_split_to_array({}, '\\r\\n|\\r|\\n'), lambda x: regexp_extract_all(x, '{}')))"
+SEARCH_PHRASES_SQL = (
+    f"WITH {FILE_CTE}, q AS (SELECT query_id, {_TOKEN_LIST.format('text', TOKEN_PATTERN)} AS phrase FROM search_queries), "
+    f"l AS (SELECT doc_id, regexp_extract_all(line, '{TOKEN_PATTERN}') AS terms FROM lines), "
+    "places AS (SELECT doc_id, terms, unnest(terms) AS term, generate_subscripts(terms, 1) AS pos FROM l) "
+    "SELECT query_id, doc_id, count(*) AS n_hits FROM q JOIN places ON term = q.phrase[1] "
+    "AND list_slice(terms, pos, pos + len(phrase) - 1) = phrase WHERE len(phrase) > 1 GROUP BY ALL")
+# Over a view ``hits`` with the rows of the search.
+SEARCH_RESULT_SNIPPETS_SQL = (
+    f"WITH {FILE_CTE}, {_QUERY_CTE}, {_SCORES_SQL.format(n=N_FILES_SQL)}, "
+    f"held AS (SELECT DISTINCT doc_id, file_id, byte_offset, text, unnest({_TOKEN_LIST.format('text', TOKEN_PATTERN)}) AS term "
+    "FROM flines), scored AS (SELECT query_id, rank, doc_id, file_id, byte_offset, text, sum(tfidf) AS line_score FROM hits "
+    "JOIN qterms USING (query_id) JOIN held USING (doc_id, term) JOIN scores USING (doc_id, term) GROUP BY ALL), "
+    "best AS (SELECT query_id, rank, max(line_score) AS best FROM scored GROUP BY ALL), "
+    "ranked AS (SELECT scored.*, row_number() OVER (PARTITION BY query_id, rank ORDER BY file_id, byte_offset, text) AS nth "
+    "FROM scored JOIN best USING (query_id, rank) WHERE line_score > best - 1e-9) "
+    "SELECT query_id, rank, doc_id, file_id, byte_offset, text, line_score FROM ranked WHERE nth = 1")
+
 
 def search_top_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each query's ``k`` best documents by summed TF-IDF of its terms."""
@@ -86,3 +110,24 @@ def query_term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_term_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Terms over-represented in each interface language's queries."""
     return S.group_term_lift(_queries(spark, data_dir), "lang", 5, k)
+
+
+def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that hold a query of two or more terms word for word, and how often."""
+    return phrases.phrase_hits(_queries(spark, data_dir), read_corpus_files(spark, data_dir))
+
+
+def search_result_snippets(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The line to show under each of a query's ``k`` best files."""
+    scores = file_tfidf(spark, data_dir, intermediate=True)
+    hits = S.rank_documents(_queries(spark, data_dir), scores, k)
+    return phrases.best_lines(hits, _queries(spark, data_dir), scores, read_corpus_files(spark, data_dir))
+
+
+def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For words typed in searches that no file holds, the most similar word that does occur."""
+    is_word = F.col("term").rlike(r"^[\p{L}\p{Nd}_]")
+    corpus = tokenize_file_lines(spark, data_dir).where(is_word).groupBy("term").agg(F.count(F.lit(1)).alias("cf"))
+    asked = S.query_terms(_queries(spark, data_dir)).where(is_word).groupBy(F.col("term").alias("word")).agg(
+        F.count(F.lit(1)).alias("n_queries"))
+    return suggest_words(asked.select("word"), cut_lineage(corpus)).join(asked, "word").select("word", "suggestion", "edits", "n_queries")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.functions.paths import split_path_list, trim_blanks
+from termweave.functions.paths import fixed_folder, folder_name, glob_regex, split_path_list, trim_blanks
+from termweave.operators.weights import idf_column, log_weight
 
 LONG_MAX = "9223372036854775807"
 
@@ -140,3 +141,46 @@ def refresh_scores(old_weights: DataFrame, old_scores: DataFrame, new_weights: D
         F.col("wf") * F.log10(n_new.cast("double") / F.col("df").cast("double")))
     rescored = redo.select("term", "doc_id", "wf").join(df_new, "term").select("term", "doc_id", value.alias("tfidf"))
     return kept.unionByName(rescored)
+
+
+def match_listing(paths: DataFrame, files: DataFrame) -> DataFrame:
+    """``(path, file_id)``: which files of ``files(file_id, path)`` each pattern of ``paths(path)`` reads.
+
+    A pattern reads a file if it matches the file's path or that of its
+    folder.  Both sides meet on the folder that the pattern names outright,
+    so a pattern is only tried on files below it.
+    """
+    patterns = paths.select("path").distinct().select("path", glob_regex("path").alias("regex"), fixed_folder("path").alias("below"))
+    names = F.split(folder_name("path"), "/")
+    folder = F.when(folder_name("path") == "", "/").otherwise(folder_name("path"))
+    folders = F.transform(F.sequence(F.lit(1), F.size(names)), lambda depth: F.array_join(F.slice(names, 1, depth), "/"))
+    listed = files.select("file_id", F.col("path").alias("file"), folder.alias("folder"), F.explode(folders).alias("below"))
+    return (patterns.join(listed, "below").where(F.rlike("file", F.col("regex")) | F.rlike("folder", F.col("regex")))
+            .select("path", "file_id"))
+
+
+def replay_scores(runs: DataFrame, run_files: DataFrame, counts: DataFrame) -> DataFrame:
+    """``(run_id, term, doc_id, tfidf)`` of all ``runs(run_id, n_docs)`` at once.
+
+    ``run_files(run_id, file_id)`` has a row each time a run reads a file, and
+    ``counts(file_id, doc_id, term, tf)`` the terms of each file.  A file's
+    text is counted once however many runs read it.
+    """
+    read = run_files.groupBy("run_id", "file_id").agg(F.count(F.lit(1)).alias("times"))
+    tf = counts.join(read, "file_id").groupBy("run_id", "term", "doc_id").agg(F.sum(F.col("tf") * F.col("times")).alias("tf"))
+    df = tf.groupBy("run_id", "term").agg(F.count_if(F.col("tf") > 0).alias("df"))
+    scored = tf.join(df, ["run_id", "term"]).join(runs.select("run_id", "n_docs"), "run_id")
+    return scored.select("run_id", "term", "doc_id", (log_weight("tf") * idf_column(F.col("n_docs"), F.col("df"))).alias("tfidf"))
+
+
+def compare_with_listing(saved: DataFrame, runs: DataFrame, listed: DataFrame) -> DataFrame:
+    """``(doc_id, status, modified_at, indexed_at)``: what to index, index again or remove.
+
+    ``saved(doc_id, run_id)`` are the documents with weights, ``runs(run_id,
+    started_at)`` when they were made, ``listed(doc_id, modified_at)`` those
+    there are now.
+    """
+    indexed = saved.distinct().join(runs.select("run_id", F.col("started_at").alias("indexed_at")), "run_id").drop("run_id")
+    status = (F.when(F.col("indexed_at").isNull(), "new").when(F.col("modified_at").isNull(), "removed")
+              .when(F.col("modified_at") > F.col("indexed_at"), "stale").otherwise("current"))
+    return listed.join(indexed, "doc_id", "full").select("doc_id", status.alias("status"), "modified_at", "indexed_at")
