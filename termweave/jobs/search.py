@@ -10,10 +10,11 @@ from termweave.jobs.documents import DOC_CTE, N_DOCS_SQL
 from termweave.jobs.files import FILE_CTE, N_FILES_SQL, file_tfidf, read_corpus_files, tokenize_file_lines
 from termweave.operators import phrases
 from termweave.operators import search as S
+from termweave.operators.searchindex import index_blocks, search_blocks
 from termweave.operators.spelling import suggest_words
-from termweave.operators.weights import document_frequency, n_docs_column
+from termweave.operators.weights import document_frequency, idf, n_docs_column
 from termweave.plans import corpus as plans
-from termweave.session import cut_lineage
+from termweave.session import cut_lineage, fresh_dir
 from termweave.sources.tables import read_table
 
 
@@ -82,6 +83,14 @@ SEARCH_RESULT_SNIPPETS_SQL = (
     "FROM scored JOIN best USING (query_id, rank) WHERE line_score > best - 1e-9) "
     "SELECT query_id, rank, doc_id, file_id, byte_offset, text, line_score FROM ranked WHERE nth = 1")
 
+SEARCH_INDEX_BLOCKS_SQL = (
+    f"WITH {DOC_CTE}, freq AS (SELECT term, count(*) AS df FROM counts GROUP BY term), "
+    "numbered AS (SELECT *, (row_number() OVER (PARTITION BY term ORDER BY doc_id) - 1) // 128 AS block FROM counts) "
+    "SELECT term, block, min(doc_id) AS first_id, max(doc_id) AS last_id, count(*) AS n_docs, "
+    f"(1 + log10(max(tf))) * log10(CAST({N_DOCS_SQL} AS DOUBLE) / any_value(df)) AS max_tfidf, "
+    "list(struct_pack(doc_id := doc_id, wf := 1 + log10(tf)) ORDER BY doc_id) AS postings "
+    "FROM numbered JOIN freq USING (term) GROUP BY term, block")
+
 
 def search_top_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each query's ``k`` best documents by summed TF-IDF of its terms."""
@@ -131,3 +140,22 @@ def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame
     asked = S.query_terms(_queries(spark, data_dir)).where(is_word).groupBy(F.col("term").alias("word")).agg(
         F.count(F.lit(1)).alias("n_queries"))
     return suggest_words(asked.select("word"), cut_lineage(corpus)).join(asked, "word").select("word", "suggestion", "edits", "n_queries")
+
+
+def _stored_index(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    """The block index of the documents, written as a table."""
+    docs = _documents(spark, data_dir)
+    weights = cut_lineage(plans.term_frequency(docs))
+    path = path or fresh_dir(spark, "search-index")
+    index_blocks(weights, idf(document_frequency(weights, "wf"), n_docs_column(docs))).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def search_index_blocks(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """A stored search index: posting lists in blocks of 128, each with its range of documents and highest score."""
+    return _stored_index(spark, data_dir, path).drop("idf")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, k: int = 10, path: str | None = None) -> DataFrame:
+    """Each query's ``k`` best documents, read from the stored index without the blocks that cannot matter."""
+    return search_blocks(_queries(spark, data_dir), _stored_index(spark, data_dir, path), k)

@@ -28,6 +28,9 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+#: Number of partitions that the text of a table is dealt out to before it is split into terms; unset: as it is read.
+INPUT_PARTITIONS = "termweave.inputPartitions"
+
 
 def build_session(app_name: str = "termweave", master: str | None = None,
                   shuffle_partitions: int | None = None,
@@ -88,17 +91,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input too small to occupy the cores over all of them.
-
-    Large inputs already arrive in many splits and are left untouched, so no
-    shuffle is added at scale.  Rows are hashed on their whole content, not
-    on the document id, so the lines of one huge document land in many
-    tasks; the hash is deterministic, so a retried task sees the same rows
-    (round robin would need a sort to guarantee that).  Pass the raw scan:
-    asking a joined table for its partitions runs the join.
+    """``df`` in as many partitions as the caller has set in ``termweave.inputPartitions``, or as it is.
+
+    A table in one small file is read by one task; the setting deals its rows
+    out.  Large inputs arrive in many splits and need none.  Rows are dealt by
+    a hash of their whole content, not of the document id, so the lines of
+    one huge document land in many tasks, and a task that is run again sees
+    the same rows.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
-    return df
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions), F.xxhash64(*df.columns)) if partitions else df

@@ -11,7 +11,7 @@ Writing: one text line per row, in a new folder, failing if it exists.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termweave.functions.paths import decoded_file_name, split_path_list_local
@@ -23,6 +23,15 @@ def _paths(paths) -> list[str]:
     return [p for p in paths if p]
 
 
+def _identity(doc_id: str, name: Column, uri: Column) -> Column:
+    """A file's base name or full path, decoded, as its document id."""
+    if doc_id == "name":
+        return decoded_file_name(name)
+    if doc_id == "path":
+        return decoded_file_name(uri)
+    raise ValueError(f"doc_id must be 'name' or 'path', got {doc_id!r}")
+
+
 def read_text_files(spark: SparkSession, paths, doc_id: str = "name",
                     recursive: bool = False) -> DataFrame:
     """``(doc_id, text)``: one row per line of each file.
@@ -35,13 +44,7 @@ def read_text_files(spark: SparkSession, paths, doc_id: str = "name",
         raise ValueError("no input paths")
     reader = spark.read.option("recursiveFileLookup", str(bool(recursive)).lower())
     raw = reader.text(plist)
-    if doc_id == "name":
-        ident = decoded_file_name(F.col("_metadata.file_name"))
-    elif doc_id == "path":
-        ident = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    else:
-        raise ValueError(f"doc_id must be 'name' or 'path', got {doc_id!r}")
-    return raw.select(ident.alias("doc_id"), F.col("value").alias("text"))
+    return raw.select(_identity(doc_id, F.col("_metadata.file_name"), F.col("_metadata.file_path")).alias("doc_id"), F.col("value").alias("text"))
 
 
 def listed_documents(spark: SparkSession, paths, doc_id: str = "name",
@@ -49,19 +52,15 @@ def listed_documents(spark: SparkSession, paths, doc_id: str = "name",
     """``(doc_id)`` of every input file, zero-byte files included.
 
     Empty files give no line rows (file scans skip them) but are part of
-    the input, so a document count must come from the file listing.  The
-    listing is the one Spark's file index already holds on the driver; it
-    is turned into a one-column table of decoded names or paths.
+    the input, so a document count must come from the listing.  Spark's file
+    index, which holds all names anyway, is made a table without leaving the
+    JVM; the names are decoded in tasks.
     """
-    from urllib.parse import unquote
-
     reader = spark.read.option("recursiveFileLookup", str(bool(recursive)).lower())
-    files = reader.text(_paths(paths)).inputFiles()
-    if doc_id == "name":
-        ids = [unquote(f.rstrip("/").rsplit("/", 1)[-1]) for f in files]
-    else:
-        ids = [unquote(f) for f in files]
-    return spark.createDataFrame([(i,) for i in ids], "doc_id string")
+    jvm, files = spark._jvm, reader.text(_paths(paths))._jdf.inputFiles()
+    listed = spark._jsparkSession.createDataset(jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files), jvm.org.apache.spark.sql.Encoders.STRING())
+    uri = F.col("value")
+    return DataFrame(listed.toDF(), spark).select(_identity(doc_id, F.substring_index(uri, "/", -1), uri).alias("doc_id"))
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

@@ -7,6 +7,8 @@ import os
 import pytest
 
 from termweave.jobs import documents, files, runs, search
+from termweave.plans.corpus import doc_word_count
+from termweave.session import INPUT_PARTITIONS, spread
 from tests.conftest import data_root
 
 
@@ -55,3 +57,24 @@ def test_listing_scan_reads_only_needed_columns(spark, sf):
 def test_top_k_is_limited_before_the_shuffle(spark, sf):
     plan = _physical(documents.top_terms_per_document(spark, sf))
     assert "WindowGroupLimit" in plan
+
+
+def test_building_a_plan_over_a_join_starts_no_job(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    joined = docs.join(docs.select("doc_id").hint("merge"), "doc_id")
+    spark.sparkContext.setJobGroup("planning", "planning")
+    try:
+        doc_word_count(joined)
+        assert list(spark.sparkContext.statusTracker().getJobIdsForGroup("planning")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_the_caller_sets_how_text_is_dealt_out(spark, sf):
+    docs = spark.read.parquet(f"{sf}/documents.parquet")
+    assert spread(docs) is docs
+    spark.conf.set(INPUT_PARTITIONS, "5")
+    try:
+        assert "RepartitionByExpression" in spread(docs)._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.unset(INPUT_PARTITIONS)
