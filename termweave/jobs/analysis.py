@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termweave.jobs.documents import DOC_CTE, N_DOCS_SQL
 from termweave.operators import similarity as SIM
@@ -10,8 +11,10 @@ from termweave.operators import sketches as SK
 from termweave.operators.tokenize import tokenize
 from termweave.operators.vocabulary import document_lengths
 from termweave.plans import corpus as plans
-from termweave.session import spread
+from termweave.session import fresh_dir, spread
+from termweave.sources import listing
 from termweave.sources.tables import read_table
+from termweave.streaming.terms import utc_day
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +63,15 @@ def approx_document_length_quantiles(spark: SparkSession, data_dir: str) -> Data
     return SK.length_quantiles(document_lengths(plans.doc_word_count(docs), docs))
 
 
+def rolling_vocabulary_estimates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Estimated terms and documents in use per day and week, from one stored summary a day."""
+    files, lines = read_table(spark, data_dir, "corpus_files"), read_table(spark, data_dir, "corpus_lines")
+    corpus = listing.corpus_lines(files, lines, extra=("event_at",)).withColumn("day", utc_day(F.col("event_at")))
+    path = path or fresh_dir(spark, "daily-summaries")
+    SK.daily_summaries(tokenize(corpus, keep=("day",))).write.mode("errorifexists").parquet(path)
+    return SK.rolling_estimates(spark.read.parquet(path))
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return SIM.unit_vectors(plans.tfidf(_documents(spark, data_dir)))
 

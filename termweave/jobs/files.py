@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.scores import can_render
 from termweave.functions.text import TOKEN_PATTERN
 from termweave.jobs.documents import tokens_cte
 from termweave.operators.labels import latest_labels
@@ -121,6 +122,9 @@ ORDERED_COUNT_LINES_SQL = (
     "term || '#####' || doc_id || chr(9) || CAST(tf AS VARCHAR) AS line FROM counts "
     "WHERE NOT (starts_with(doc_id, '#') OR contains(doc_id, '#####') OR contains(doc_id, chr(13)) "
     "OR contains(doc_id, chr(10)))")
+ORDERED_SCORE_LINES_SQL = (
+    f"SELECT row_number() OVER (ORDER BY term, doc_id) - 1 AS pos, term, doc_id, tfidf FROM ({TFIDF_FILES_SQL}) "
+    "WHERE NOT (starts_with(doc_id, '#') OR contains(doc_id, '#####') OR contains(doc_id, chr(13)) OR contains(doc_id, chr(10)))")
 TOPIC_KEYWORDS_SQL = (
     f"WITH {READABLE_SQL}, {FILE_LINES_SQL.replace('r.name AS doc_id', 'l.file_id AS doc_id')}, "
     + tokens_cte(src="flines") +
@@ -230,6 +234,12 @@ def ordered_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_in_order(lines, F.col("key")).select("pos", "line")
 
 
+def ordered_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text output of the TF-IDF run, line by line: by term, and within a term by document."""
+    scores = tfidf_files(spark, data_dir).where(can_render("doc_id"))
+    return number_in_order(scores, F.struct("term", "doc_id")).select("pos", "term", "doc_id", "tfidf")
+
+
 def topic_keywords(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` terms with the highest mean TF-IDF over each topic's files."""
     files, lines = _tables(spark, data_dir)

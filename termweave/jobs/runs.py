@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from termweave.functions.scores import NUMBER_PATTERN, is_score_line
 from termweave.functions.text import TOKEN_PATTERN, text_terms
-from termweave.jobs.files import FILE_CTE, FILE_LINES_SQL, READABLE_SQL, read_corpus_files
+from termweave.jobs.files import FILE_CTE, FILE_LINES_SQL, N_FILES_SQL, READABLE_SQL, read_corpus_files
 from termweave.operators import runs as R
+from termweave.operators.matrix import MatrixState
 from termweave.operators.tokenize import tokenize
 from termweave.operators.weights import (
     check_n_docs,
+    document_frequency,
     idf_column,
     log_weight,
+    log_weights,
     n_docs_column,
+    term_counts,
 )
 from termweave.plans.corpus import term_frequency
 from termweave.session import cut_lineage, fresh_dir
@@ -131,6 +135,13 @@ INDEX_FRESHNESS_SQL = (
     "WHEN modified_at > indexed_at THEN 'stale' ELSE 'current' END AS status, modified_at, indexed_at "
     "FROM listed FULL JOIN saved USING (doc_id)")
 
+REINDEX_CHANGED_FILES_SQL = (
+    f"WITH state AS ({INDEX_FRESHNESS_SQL}), {FILE_CTE}, saved AS ({UPSERT_SAVED_WEIGHTS_SQL}), "
+    "matrix AS (SELECT term, doc_id, 1 + log10(tf) AS wf FROM counts WHERE doc_id IN (SELECT doc_id FROM state WHERE status IN ('new', 'stale')) "
+    "UNION ALL SELECT term, doc_id, wf FROM saved WHERE doc_id IN (SELECT doc_id FROM state WHERE status = 'current')), "
+    "freq AS (SELECT term, count(*) FILTER (WHERE wf > 0) AS df FROM matrix GROUP BY term) SELECT term, doc_id, wf, "
+    f"CASE WHEN wf = 0 THEN 0.0 ELSE wf * log10(CAST({N_FILES_SQL} AS DOUBLE) / df) END AS tfidf FROM matrix JOIN freq USING (term)")
+
 
 def _score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_lines").select(*LINE_KEYS, "line")
@@ -317,29 +328,20 @@ def upsert_saved_weights(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def incremental_tfidf_refresh(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Scores after the newest run's weights were merged, refreshed from the earlier scores.
+    """Scores after the newest run's weights were merged into the matrix of all earlier runs.
 
-    The earlier state is the merge of every run that started before the
-    newest run with saved weights, scored and stored; the newest merge is
-    stored too.  Scores are then refreshed: pairs whose document and term
-    frequency are unchanged keep their stored score, the rest are scored
-    again, and the result is written as the new score table.
+    The earlier matrix is stored with its document frequencies; the newest
+    run then changes both by its own rows and those that it replaces.  The
+    scores are written as a table.
     """
     runs = _runs(spark, data_dir).select("run_id", "started_at")
     saved = _saved(spark, data_dir)
     newest = saved.join(runs, "run_id").agg(F.max("started_at")).scalar()
-    earlier_runs = runs.where(F.col("started_at") < newest)
-    old = R.current_rows_per_document(saved.join(earlier_runs.select("run_id"), "run_id", "left_semi"), runs)
-    old_path = fresh_dir(spark, "merged-weights-before")
-    old.write.mode("errorifexists").parquet(old_path)
-    old = spark.read.parquet(old_path).select("term", "doc_id", "wf")
-    old_scores_path = fresh_dir(spark, "scores-before")
-    n_old = _one_value(old.agg(F.count_distinct("doc_id").alias("n")), "n")
-    score_saved_weights(old, n_old).write.mode("errorifexists").parquet(old_scores_path)
-    merged = upsert_saved_weights(spark, data_dir).select("term", "doc_id", "wf")
-    refreshed = R.refresh_scores(old, spark.read.parquet(old_scores_path), merged)
+    state = MatrixState(spark, fresh_dir(spark, "weight-matrix"))
+    for some in (runs.where(F.col("started_at") < newest), runs.where(F.col("started_at") == newest)):
+        state = state.add_run(R.current_rows_per_document(saved.join(some.select("run_id"), "run_id", "left_semi"), some))
     target = path or fresh_dir(spark, "refreshed-scores")
-    refreshed.write.mode("errorifexists").parquet(target)
+    state.scores().write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -370,3 +372,22 @@ def index_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = (listing.readable_files(files).join(files.select("file_id", "modified_at"), "file_id").join(with_terms, "doc_id", "left_semi")
               .groupBy("doc_id").agg(F.max("modified_at").alias("modified_at")))
     return R.compare_with_listing(saved, runs, listed)
+
+
+def reindex_changed_files(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The saved weights brought up to date with the listed files, and the scores of the whole corpus.
+
+    New and changed documents are read again, removed ones dropped, and the
+    others keep their saved rows.  The new matrix is written as a table.
+    """
+    status = cut_lineage(index_freshness(spark, data_dir).select("doc_id", "status"))
+    lines = read_corpus_files(spark, data_dir).join(status.where("status IN ('new', 'stale')"), "doc_id", "left_semi")
+    saved = R.current_rows_per_document(_saved(spark, data_dir), _runs(spark, data_dir).select("run_id", "started_at"))
+    kept = saved.join(status.where("status = 'current'"), "doc_id", "left_semi").select("term", "doc_id", "wf")
+    target = path or fresh_dir(spark, "reindexed-weights")
+    log_weights(term_counts(tokenize(lines))).union(kept).write.mode("errorifexists").parquet(target)
+    weights = spark.read.parquet(target)
+    n_docs = listing.corpus_size(read_table(spark, data_dir, "corpus_files")).scalar()
+    freq = document_frequency(weights, "wf")
+    value = F.when(F.col("wf") == 0, F.lit(0.0)).otherwise(F.col("wf") * idf_column(n_docs, F.col("df")))
+    return weights.join(freq, "term").select("term", "doc_id", "wf", value.alias("tfidf"))

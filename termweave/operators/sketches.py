@@ -94,3 +94,24 @@ def length_quantiles(lengths: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10
     zipped = lengths.agg(arr).select(F.arrays_zip(qarr, F.col("v")).alias("z"))
     return zipped.select(F.explode("z").alias("e")).select(
         F.col("e.q").alias("q"), F.col("e.v").cast("bigint").alias(f"{col}_q"))
+
+
+def daily_summaries(tokens: DataFrame, precision: int = 14) -> DataFrame:
+    """``(day, terms, docs)``: HyperLogLog sketches of each day's terms and documents, from ``tokens(day, doc_id, term)``.
+
+    Each is at most ``2 ** precision`` bytes, however much was written that
+    day; the standard error is about ``1 / sqrt(2 ** precision)``.
+    """
+    return tokens.groupBy("day").agg(F.hll_sketch_agg("term", precision).alias("terms"), F.hll_sketch_agg("doc_id", precision).alias("docs"))
+
+
+def rolling_estimates(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """``(day, n_terms_est, n_terms_week_est, n_docs_week_est)`` from ``daily_summaries``, whose sketches are united.
+
+    A term or document of several days counts once in the ``days`` that end
+    with each day of the summaries.
+    """
+    later = summaries.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "terms", "docs")
+    united = later.groupBy("day").agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("terms", "docs")])
+    own = summaries.select("day", F.hll_sketch_estimate("terms").alias("n_terms_est"))
+    return own.join(united, "day").select("day", "n_terms_est", F.col("terms").alias("n_terms_week_est"), F.col("docs").alias("n_docs_week_est"))

@@ -106,3 +106,20 @@ def test_hashed_neighbours_find_nine_in_ten_pairs(spark):
     folder = os.path.join(data_root(), "sf0.01")
     exact = rows_of_duck(duck(folder, ["documents"]), J.SIMILAR_DOCUMENT_PAIRS_SQL)
     assert len(set(rows_of_spark(J.approx_similar_documents(spark, folder)))) >= 0.9 * len(exact) > 100
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rolling_estimates_are_close(spark, folder):
+    from termweave.jobs.files import FILE_LINES_SQL, READABLE_SQL
+    from termweave.functions.text import TOKEN_PATTERN
+    data_dir = os.path.join(data_root(), folder)
+    con = duck(data_dir, ["corpus_files", "corpus_lines"])
+    lines = FILE_LINES_SQL.replace("l.byte_offset,", "CAST(timezone('UTC', l.event_at) AS DATE) AS day,", 1)
+    con.execute(f"CREATE TABLE t AS WITH {READABLE_SQL}, {lines}, p AS (SELECT doc_id, day, unnest(regexp_split_to_array(text, "
+                f"'\\r\\n|\\r|\\n')) AS line FROM flines) SELECT DISTINCT doc_id, day, unnest(regexp_extract_all(line, '{TOKEN_PATTERN}')) AS term FROM p")
+    exact = {r[0]: r[1:] for r in con.execute(
+        "SELECT d.day, count(DISTINCT term) FILTER (WHERE t.day = d.day), count(DISTINCT term), count(DISTINCT doc_id) "
+        "FROM (SELECT DISTINCT day FROM t) d JOIN t ON t.day BETWEEN d.day - 6 AND d.day GROUP BY d.day").fetchall()}
+    got = {r[0]: tuple(r)[1:] for r in J.rolling_vocabulary_estimates(spark, data_dir).collect()}
+    assert got.keys() == exact.keys() and len(got) > 20
+    assert all(abs(a - b) <= max(2, 0.05 * b) for day in got for a, b in zip(got[day], exact[day]))

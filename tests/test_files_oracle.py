@@ -22,6 +22,7 @@ CASES = [
     (J.tfidf_files_by_path, J.TFIDF_FILES_BY_PATH_SQL, False),
     (J.write_count_files, J.WRITE_COUNT_FILES_SQL, False),
     (J.ordered_count_lines, J.ORDERED_COUNT_LINES_SQL, False),
+    (J.ordered_score_lines, J.ORDERED_SCORE_LINES_SQL, False),
 ]
 
 TABLES = ["corpus_files", "corpus_lines", "file_topics"]

@@ -19,9 +19,10 @@ CASES = [
     (J.incremental_tfidf_refresh, J.INCREMENTAL_TFIDF_REFRESH_SQL),
     (J.tfidf_from_score_files, J.TFIDF_FROM_SCORE_FILES_SQL),
     (J.diff_score_runs, J.DIFF_SCORE_RUNS_SQL),
+    (J.reindex_changed_files, J.REINDEX_CHANGED_FILES_SQL),
 ]
 
-TABLES = ["score_lines", "index_runs", "saved_weights"]
+TABLES = ["score_lines", "index_runs", "saved_weights", "corpus_files", "corpus_lines"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])

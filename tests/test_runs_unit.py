@@ -120,6 +120,21 @@ def test_refresh_rescores_everything_when_n_changes(spark):
     assert all(abs(g[2] - w[2]) < 1e-12 for g, w in zip(got, want))
 
 
+def test_a_run_changes_frequencies_by_its_own_rows(spark, scratch):
+    from termweave.operators.matrix import MatrixState
+    schema = "term string, doc_id string, wf double"
+    first = [("a", "d", 1.0), ("b", "d", 1.3), ("a", "e", 1.0), ("z", "e", 0.0), ("c", "f", 2.0)]
+    second = [("a", "d", 1.5), ("n", "d", 1.0), ("a", "g", 1.0)]
+    state = MatrixState(spark, scratch).add_run(spark.createDataFrame(first, schema)).add_run(spark.createDataFrame(second, schema))
+    assert dict(map(tuple, state.frequencies().collect())) == {"a": 3, "c": 1, "n": 1}
+    assert {tuple(r) for r in state.weights().collect()} == {*second, *first[2:]}
+    got = {tuple(r)[:2]: r.tfidf for r in state.scores().collect()}
+    assert got[("a", "d")] == pytest.approx(1.5 * math.log10(4 / 3)) and got[("z", "e")] == 0 and len(got) == 6
+    # A later run reads none of the rows that it leaves alone, but for its own documents.
+    third = state.add_run(spark.createDataFrame([("c", "f", 1.0)], schema))
+    assert dict(map(tuple, third.frequencies().collect())) == {"a": 3, "c": 1, "n": 1} and third.weights().count() == 6
+
+
 def lit(v):
     from pyspark.sql import functions as F
     return F.lit(v)
