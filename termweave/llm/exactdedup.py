@@ -61,7 +61,11 @@ def mark_exact_duplicates(docs: DataFrame) -> DataFrame:
     rows = digests.withColumn("again", repeated_filter(digests.select("h"))(F.col("h"))).drop("h")
     again = rows.where("again")
     groups = again.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    compared = again.join(groups, "text_sha256")
+    # At most 10,000 groups hold a ten-thousandth of all rows; their results go to the rows, not the rows to one task.
+    groups = stored(groups, "equal-texts")
+    large = groups.where(F.col("group_size") > max(1_000, digests.count() // 10_000))
+    others = again.join(F.broadcast(large.select("text_sha256")), "text_sha256", "left_anti").join(groups, "text_sha256")
+    compared = again.join(F.broadcast(large), "text_sha256").union(others)
     alone = rows.where("NOT again").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     return compared.unionByName(alone).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

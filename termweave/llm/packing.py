@@ -147,11 +147,12 @@ def pack(pieces: DataFrame, capacity: int = 2048, rows_per_group: int = 10_000)
     if sizes and not 1 <= min(sizes) <= max(sizes) <= capacity:
         raise ValueError(f"piece lengths must lie in 1..{capacity}")
     groups = max(1, sum(sizes.values()) // rows_per_group)
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    bases = (grouped.groupBy("length", "_group").agg(F.count(F.lit(1)).alias("_n"))
-             .select("length", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")))
-    within = Window.partitionBy("length", "_group").orderBy(*columns)
-    numbered = (grouped.withColumn("_row", F.row_number().over(within) - 1).join(bases, ["length", "_group"])
-                .withColumn("_place", _placer(plan_sequences(sizes, capacity))("length", F.col("_row") + F.col("_base"))))
-    return numbered.select(*columns, "_place.sequence_id", "_place.offset")
+    rows = pieces.select(F.struct(*columns).alias("piece"), F.col("length").alias("length"))
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n"))
+             .select("length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
+    within = Window.partitionBy("length", "group").orderBy("piece")
+    numbered = (grouped.withColumn("row", F.row_number().over(within) - 1).join(bases, ["length", "group"])
+                .withColumn("place", _placer(plan_sequences(sizes, capacity))("length", F.col("row") + F.col("base"))))
+    return numbered.select("piece.*", "place.sequence_id", "place.offset")

@@ -19,9 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import text_of
+from termweave.llm.storage import stored, text_of
 
 BINS = 12
+#: Documents taken, about, at least of each kind of unlabelled text.
+OF_A_KIND = 8
 
 
 def text_features(text: str | None) -> list[float]:
@@ -61,23 +63,27 @@ class QualityModel:
         return 1 / (1 + np.exp(-self.weights[self.columns(features)].sum(axis=1)))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, weights: np.ndarray | None = None,
                             steps: int = 1000, rate: float = 0.3, decay: float = 1e-5) -> QualityModel:
-    """Minimise the non-negative risk of a logistic model by Adam, over features of two samples."""
+    """Minimise the non-negative risk of a logistic model by Adam, over features of two samples.
+
+    An unlabelled row counts as many as its weight.
+    """
     grid = np.linspace(0, 1, BINS + 1)[1:-1]
-    edges = np.quantile(np.concatenate([positive, unlabelled]), grid, axis=0).T
+    weights = np.ones(len(unlabelled)) if weights is None else weights
+    both, share = np.concatenate([positive, unlabelled]), np.concatenate([np.full(len(positive), weights.mean()), weights])
+    edges = np.array([np.quantile(f, grid, weights=share, method="inverted_cdf") for f in both.T])
     model = QualityModel(edges, np.zeros(len(edges) * BINS + 1), prior)
-    sides = []
-    for features in (positive, unlabelled):
-        sides.append(model.columns(features))
+    sides = [(model.columns(positive), np.full(len(positive), 1 / len(positive))), (model.columns(unlabelled), weights / weights.sum())]
     moment, spread = np.zeros_like(model.weights), np.zeros_like(model.weights)
 
-    def slope(columns: np.ndarray, towards: float) -> tuple[float, np.ndarray]:
+    def slope(side: tuple[np.ndarray, np.ndarray], towards: float) -> tuple[float, np.ndarray]:
         """Mean logistic loss of calling all rows ``towards``, and its gradient."""
+        columns, shares = side
         margin = model.weights[columns].sum(axis=1)
-        change = (1 / (1 + np.exp(-margin)) - towards) / len(columns)
+        change = (1 / (1 + np.exp(-margin)) - towards) * shares
         gradient = np.bincount(columns.ravel(), np.repeat(change, columns.shape[1]), len(model.weights))
-        return float(np.logaddexp(0, -margin if towards else margin).mean()), gradient
+        return float(np.logaddexp(0, -margin if towards else margin) @ shares), gradient
 
     for step in range(1, steps + 1):
         _, good = slope(sides[0], 1.0)
@@ -108,25 +114,44 @@ def _drawn(rows: DataFrame, most: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * share)
 
 
+def _weighed(docs: DataFrame, most: int) -> DataFrame:
+    """``(features, weight)``: about ``most`` documents drawn evenly, and some of every kind that is rarer.
+
+    Every document is measured and counted.  Halving each of the twelve
+    features at its median makes at most 4,096 kinds; about ``OF_A_KIND``
+    documents of each are taken at least, and each stands for its share of the kind.
+    """
+    rows = stored(docs.select("doc_id", _features_column().alias("features")), "text-features")
+    middles = rows.agg(*[F.percentile_approx(F.col("features")[i], 0.5).alias(f"m{i}") for i in range(12)]).first()
+    above = [F.when(F.col("features")[i] > float(middles[i] or 0), "1").otherwise("0") for i in range(12)]
+    rows = rows.withColumn("kind", F.concat(*above))
+    sizes = rows.groupBy("kind").agg(F.count(F.lit(1)).alias("size"))
+    share = F.least(F.lit(1.0), F.greatest(F.lit(OF_A_KIND) / F.col("size"), F.lit(most / max(rows.count(), 1))))
+    drawn = rows.join(F.broadcast(sizes), "kind").withColumn("share", share)
+    return drawn.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * F.col("share")).select("features", (1 / F.col("share")).alias("weight"))
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 15_000) -> QualityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Texts labelled 1 are the trusted positives; the unlabelled text is drawn
-    from all of ``docs``, whatever their labels.  The class prior is estimated
-    as the labels' share of 1.  About ``max_rows`` rows at most are used of
-    either kind, drawn by a hash of their id; rows without an id or text are
-    left out.
+    Texts labelled 1 are the trusted positives, about ``max_rows`` of them at
+    most, drawn by a hash of their id.  The unlabelled text is all of
+    ``docs``, whatever their labels: counted by kind, and fitted on weighted
+    documents of every kind.  The class prior is estimated as the labels'
+    share of 1.  Rows without an id or text are left out.  Without any label
+    all texts score one half.
     """
     docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     marks = labels.where("quality IS NOT NULL").select("doc_id", "quality").join(docs.select("doc_id"), "doc_id")
     shares = marks.groupBy().agg(F.avg((F.col("quality") == 1).cast("double"))).first()
+    if shares[0] is None:
+        return QualityModel(np.zeros((12, BINS - 1)), np.zeros(12 * BINS + 1), 0.5)
     if not shares[0]:
         raise ValueError("no text is labelled as good")
-    trusted = _drawn(marks.where("quality = 1"), max_rows).select("doc_id", F.lit(1).alias("trusted"))
-    drawn = trusted.union(_drawn(docs, max_rows).select("doc_id", F.lit(0)))
-    rows = docs.join(drawn, "doc_id").select("trusted", _features_column().alias("features")).toPandas()
-    features, good = np.stack(rows["features"].to_numpy()), rows["trusted"].to_numpy() == 1
-    return fit_positive_unlabelled(features[good], features[~good], min(shares[0], 0.999))
+    trusted = docs.join(_drawn(marks.where("quality = 1"), max_rows).select("doc_id"), "doc_id").select(_features_column().alias("features"))
+    unlabelled = _weighed(docs, max_rows).toPandas()
+    good = np.stack(trusted.toPandas()["features"].to_numpy())
+    return fit_positive_unlabelled(good, np.stack(unlabelled["features"].to_numpy()), min(shares[0], 0.999), unlabelled["weight"].to_numpy())
 
 
 def quality_score(model: QualityModel) -> Column:

@@ -177,5 +177,5 @@ def drop_near_duplicates(docs: DataFrame, radius: int = 4, words: int = 4) -> Da
     they are one document.  Rows with a null id stay only as a group of their own.
     """
     groups = near_duplicate_groups(docs, radius, words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").select(*docs.columns)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").select(*docs.columns)

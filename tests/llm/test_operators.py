@@ -247,3 +247,20 @@ def test_fingerprints_of_edits(spark, docs, texts):
 
 def test_checksums_match_zlib(spark):
     assert spark.sql("SELECT crc32(X'01000000') AS c").first().c == zlib.crc32(_bytes([1]))
+
+
+def test_columns_named_like_inner_ones_are_kept(spark):
+    rows = spark.createDataFrame([(1, "a b c d e", 7, 8), (2, "a b c d e", 9, 10)], "doc_id long, text string, _id int, kept_id int")
+    assert [tuple(r) for r in simhash.drop_near_duplicates(rows).collect()] == [(1, "a b c d e", 7, 8)]
+    pieces = spark.createDataFrame([(5, 1, 2, 3, 4), (3, 6, 7, 8, 9)], "length int, _group int, group int, base int, place int")
+    packed = packing.pack(pieces, 8)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert {tuple(r)[:5] for r in packed.collect()} == {(5, 1, 2, 3, 4), (3, 6, 7, 8, 9)}
+
+
+def test_one_text_may_fill_most_of_the_table(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "same").otherwise(F.concat(F.lit("text "), F.floor(F.col("id") / 8))).alias("text"))
+    found = exactdedup.mark_exact_duplicates(rows)
+    assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+    sizes = {(r.keep_id, r.group_size): r.n for r in found.groupBy("keep_id", "group_size").agg(F.count("*").alias("n")).collect()}
+    assert sizes[(3999, 3000)] == 3000 and sorted(set(sizes.values())) == [2, 3000] and len(sizes) == 501
