@@ -19,10 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import file_system, open_for_reading, text_of
+from termweave.llm.storage import file_system, open_for_reading, qualified, text_of
 from termweave.llm.tokens import WordEncoder
 
 BATCH_SEQUENCES = 256
+#: Bytes of ids that a task returns at a time.
+READ_AT_ONCE = 1 << 23
 _INDEX = "doc_id long, file_no int, file string, place long, file_start long, n_tokens long"
 _OUT = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -102,6 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     that is lost leaves a file that no index row names.
     """
     spark = docs.sparkSession
+    folder = qualified(spark, folder)
     system, path = file_system(folder)
     system.create_dir(path, recursive=True)
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_of("text").alias("text"))
@@ -111,15 +114,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
-def _read_file(table: pa.Table) -> pa.Table:
-    """Every document of one token file, read through its sequences."""
-    rows = table.sort_by("place").to_pylist()
-    out = []
-    with open_for_reading(rows[0]["file"]) as source:
-        reader = pa.ipc.open_file(source)
-        length = reader.schema.field("input_ids").type.list_size
-        step, held, ids = length * BATCH_SEQUENCES, -1, None
-        for row in rows:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids of documents whose index rows come sorted by file and place, a few megabytes at a time."""
+    name, source, reader, held, ids = None, None, None, -1, None
+    for batch in batches:
+        out, size = [], 0
+        for row in batch.to_pylist():
+            if row["file"] != name:
+                if source:
+                    source.close()
+                name, source, held = row["file"], open_for_reading(row["file"]), -1
+                reader = pa.ipc.open_file(source)
+                step = reader.schema.field("input_ids").type.list_size * BATCH_SEQUENCES
             parts, at, end = [], row["file_start"], row["file_start"] + row["n_tokens"]
             while at < end:
                 if at // step != held:
@@ -127,10 +133,18 @@ def _read_file(table: pa.Table) -> pa.Table:
                     ids = reader.get_batch(held).column("input_ids").flatten().to_numpy(zero_copy_only=True)
                 parts.append(ids[at - held * step:end - held * step])
                 at += len(parts[-1])
-            out.append(np.concatenate(parts).astype("<u4").tobytes())
-    starts = [row["base"] + row["file_start"] for row in rows]
-    return pa.table({"doc_id": pa.array([r["doc_id"] for r in rows], pa.int64()), "start": pa.array(starts, pa.int64()),
-                     "n_tokens": pa.array([r["n_tokens"] for r in rows], pa.int64()), "ids": pa.array(out, pa.binary())})
+            out.append((row["doc_id"], row["base"] + row["file_start"], row["n_tokens"], np.concatenate(parts).astype("<u4").tobytes()))
+            size += len(out[-1][3])
+            if size > READ_AT_ONCE:
+                yield _documents(out)
+                out, size = [], 0
+        yield _documents(out)
+
+
+def _documents(rows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, types)],
+                                      names=["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,4 +157,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     files = (index.groupBy("file_no").agg(F.sum("n_tokens").alias("total"))
              .select("file_no", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base")))
-    return index.join(files, "file_no").groupBy("file_no").applyInArrow(_read_file, _OUT)
+    ordered = index.join(files, "file_no").repartition("file_no").sortWithinPartitions("file_no", "place")
+    return ordered.mapInArrow(_read, _OUT)

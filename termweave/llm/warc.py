@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import gzip
 from collections.abc import Callable, Iterator
+from functools import reduce
 from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import file_system, stored
+from termweave.llm.storage import file_system, qualified, stored
 
 FANOUT = 16
 #: Bytes of a file covered by one lowest range.
@@ -65,6 +66,7 @@ def write_warc(pages: DataFrame, folder: str, rows_per_file: int = 2_000) -> Dat
     are dealt to files by a hash and lie in a fixed order, so a task that
     is run again writes the same bytes.
     """
+    folder = qualified(pages.sparkSession, folder)
     system, path = file_system(folder)
     system.create_dir(path, recursive=True)
     files = max(1, pages.count() // rows_per_file)
@@ -98,6 +100,21 @@ def record_digests(index: DataFrame, folder: str) -> DataFrame:
     return index.select("page_id", "file", "offset", "length").mapInArrow(run, _INDEX + ", digest string")
 
 
+def beyond_index(index: DataFrame, folders: list[str]) -> DataFrame:
+    """Ranges, as rows of ``index`` without a page, for what the files of ``folders`` hold after their last record.
+
+    A file that the index does not name is such a range from its beginning.
+    """
+    spark = index.sparkSession
+    found = reduce(DataFrame.union, [spark.read.format("binaryFile").load(folder).select("path", "length") for folder in folders])
+    sizes = found.groupBy(F.substring_index("path", "/", -1).alias("file")).agg(F.max("length").alias("size"))
+    ends = index.groupBy("file").agg(F.max(F.col("offset") + F.col("length")).alias("end"))
+    left = sizes.join(ends, "file", "left").withColumn("end", F.coalesce("end", F.lit(0))).where("size > end")
+    starts = left.select("file", "size", F.explode(F.sequence("end", F.col("size") - 1, F.lit(RANGE_BYTES).cast("long"))).alias("offset"))
+    return starts.select(F.lit(None).cast("long").alias("page_id"), "file", "offset",
+                         F.least(F.lit(RANGE_BYTES), F.col("size") - F.col("offset")).cast("long").alias("length"))
+
+
 def merkle_levels(digests: DataFrame, top: int) -> list[DataFrame]:
     """``(file, node, digest)`` by level, from the lowest ranges of offsets up to one root per file."""
     node = F.floor(F.col("offset") / RANGE_BYTES)
@@ -116,8 +133,13 @@ def audit_copies(index: DataFrame, first: str, second: str) -> DataFrame:
     """``(page_id, file, offset, length, first_digest, second_digest)`` of every record that differs.
 
     ``first`` and ``second`` are folders holding copies of the files that
-    ``index`` describes.  Equal copies give no rows.
+    ``index`` describes.  Bytes after a file's last record and files that the
+    index does not name are compared too, and reported without a page.  Equal
+    copies give no rows.
     """
+    first, second = (qualified(index.sparkSession, folder) for folder in (first, second))
+    index = index.select("page_id", "file", "offset", "length")
+    index = stored(index.union(beyond_index(index, [first, second])), "audited-ranges")
     last = index.agg(F.max("offset")).first()[0] or 0
     top, width = 0, RANGE_BYTES
     while width <= last:
