@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termweave.functions.text import TOKEN_PATTERN
 from termweave.jobs.documents import DOC_CTE, N_DOCS_SQL
+from termweave.jobs.files import FILE_CTE, read_corpus_files
 from termweave.operators import similarity as SIM
 from termweave.operators import sketches as SK
+from termweave.operators.collocations import collocations, neighbouring_words
 from termweave.operators.tokenize import tokenize
 from termweave.operators.vocabulary import document_lengths
 from termweave.plans import corpus as plans
@@ -41,6 +44,18 @@ APPROX_DOCUMENT_LENGTH_QUANTILES_EXACT_SQL = (
     "ids AS (SELECT DISTINCT doc_id FROM documents WHERE doc_id IS NOT NULL) "
     "SELECT coalesce(n, 0) AS n_tokens FROM ids LEFT JOIN per USING (doc_id)")
 
+_IS_WORD = "regexp_matches({}, '^[\\p{{L}}\\p{{Nd}}_]')"
+CORPUS_COLLOCATIONS_SQL = (
+    f"WITH {FILE_CTE}, l AS (SELECT doc_id, regexp_extract_all(line, '{TOKEN_PATTERN}') AS t FROM lines), "
+    "p AS (SELECT doc_id, unnest(t[:-2]) AS first, unnest(t[2:]) AS second FROM l WHERE len(t) > 1), "
+    f"n AS (SELECT first, second, count(*) AS n, count(DISTINCT doc_id) AS n_docs FROM p WHERE {_IS_WORD.format('first')} "
+    f"AND {_IS_WORD.format('second')} GROUP BY ALL), c AS (SELECT *, sum(n) OVER (PARTITION BY first)::DOUBLE AS r, "
+    "sum(n) OVER (PARTITION BY second)::DOUBLE AS c, sum(n) OVER ()::DOUBLE AS a FROM n), "
+    "s AS (SELECT *, 2 * (n * ln(n * a / (r * c)) + CASE WHEN r > n THEN (r - n) * ln((r - n) * a / (r * (a - c))) ELSE 0 END "
+    "+ CASE WHEN c > n THEN (c - n) * ln((c - n) * a / ((a - r) * c)) ELSE 0 END + CASE WHEN a - r - c + n > 0 THEN (a - r - c + n) "
+    "* ln((a - r - c + n) * a / ((a - r) * (a - c))) ELSE 0 END) AS score FROM c) "
+    "SELECT first, second, n, n_docs, score FROM s WHERE n > r * c / a AND n_docs >= 2 AND score >= 10.83")
+
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary size in one pass."""
@@ -63,6 +78,11 @@ def approx_document_length_quantiles(spark: SparkSession, data_dir: str) -> Data
     return SK.length_quantiles(document_lengths(plans.doc_word_count(docs), docs))
 
 
+def corpus_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of words that stand side by side in the files clearly more often than chance would have it."""
+    return collocations(neighbouring_words(read_corpus_files(spark, data_dir)))
+
+
 def rolling_vocabulary_estimates(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Estimated terms and documents in use per day and week, from one stored summary a day."""
     files, lines = read_table(spark, data_dir, "corpus_files"), read_table(spark, data_dir, "corpus_lines")

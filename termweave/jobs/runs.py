@@ -132,7 +132,8 @@ INDEX_FRESHNESS_SQL = (
     "FROM readable JOIN corpus_files USING (file_id) WHERE name IN (SELECT doc_id FROM held) GROUP BY name), "
     f"saved AS (SELECT DISTINCT doc_id, started_at AS indexed_at FROM ({UPSERT_SAVED_WEIGHTS_SQL}) JOIN index_runs USING (run_id)) "
     "SELECT doc_id, CASE WHEN indexed_at IS NULL THEN 'new' WHEN modified_at IS NULL THEN 'removed' "
-    "WHEN modified_at > indexed_at THEN 'stale' ELSE 'current' END AS status, modified_at, indexed_at "
+    "WHEN modified_at > indexed_at THEN 'stale' ELSE 'current' END AS status, "
+    "timezone('UTC', modified_at) AS modified_at, timezone('UTC', indexed_at) AS indexed_at "
     "FROM listed FULL JOIN saved USING (doc_id)")
 
 REINDEX_CHANGED_FILES_SQL = (

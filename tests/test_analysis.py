@@ -9,6 +9,7 @@ import pytest
 
 from termweave.jobs import analysis as J
 from termweave.jobs import documents as D
+from termweave.operators.collocations import neighbouring_words
 from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 
 
@@ -123,3 +124,17 @@ def test_rolling_estimates_are_close(spark, folder):
     got = {r[0]: tuple(r)[1:] for r in J.rolling_vocabulary_estimates(spark, data_dir).collect()}
     assert got.keys() == exact.keys() and len(got) > 20
     assert all(abs(a - b) <= max(2, 0.05 * b) for day in got for a, b in zip(got[day], exact[day]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_collocations_match_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    rows = rows_of_spark(J.corpus_collocations(spark, data_dir))
+    assert rows
+    assert_same_rows(rows, rows_of_duck(duck(data_dir, ["corpus_files", "corpus_lines"]), J.CORPUS_COLLOCATIONS_SQL))
+
+
+def test_only_words_side_by_side_are_neighbours(spark):
+    lines = [("d", "new york, new york"), ("d", "new\rold york new"), ("e", "new york"), (None, "new york"), ("e", None), ("e", "one")]
+    found = neighbouring_words(spark.createDataFrame(lines, "doc_id string, text string"))
+    assert {tuple(r) for r in found.collect()} == {("new", "york", 3, 2), ("old", "york", 1, 1), ("york", "new", 1, 1)}
