@@ -5,43 +5,81 @@ cells per text, and keeps the cells that were hit more than once.  In the
 second pass a row whose two cells are both kept may be repeated; all others
 certainly are not and pass straight through.  Only the possibly repeated
 rows are shuffled and compared by SHA-256.
+
+The field has at least 16 bits per text, however many there are.  Tasks write
+it in parts, one for each range of cells, and Spark hands the parts to every
+executor as files.  These are mapped, not loaded, so neither the driver nor a
+worker holds the whole field in memory.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import stored, text_of
+from termweave.llm.storage import file_system, qualified, stored, text_of
+from termweave.session import fresh_dir
+
+#: Bits in one part of the field: a file of 16 MB.
+PART_BITS = 1 << 27
+
+
+@cache
+def _part(name: str) -> np.ndarray:
+    return np.memmap(SparkFiles.get(name), dtype="<u8", mode="r")
+
 
-#: Largest bit field, 32 MB.  A corpus of more texts than it suits has more rows compared, never other results.
-MAX_BITS = 1 << 28
+def _part_writer(folder: str, words: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    def write(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        field = np.zeros(words, dtype="<u8")
+        field[rows["word"].to_numpy() % words] = rows["bits"].to_numpy().view(np.uint64)
+        name = f"repeated-{key[0]}-{uuid.uuid4().hex}"
+        system, path = file_system(folder)
+        system.create_dir(path, recursive=True)
+        with system.open_output_stream(f"{path}/{name}") as out:
+            out.write(field.tobytes())
+        return pd.DataFrame({"part": [key[0]], "name": [name]})
+    return write
 
 
-def repeated_filter(hashes: DataFrame, max_bits: int = MAX_BITS) -> Callable[[Column], Column]:
+def repeated_filter(hashes: DataFrame, part_bits: int = PART_BITS) -> Callable[[Column], Column]:
     """A test, for a column of 64-bit hashes, that is true for every hash occurring twice in ``hashes``.
 
-    ``hashes`` has one column ``h``.  The test is also true for a few others.
+    ``hashes`` has one column ``h``.  The test is also true for some two in a
+    hundred of the others.  ``part_bits`` is a power of two.
     """
-    rows = hashes.count()
-    bits = 1 << min(max(10, (rows * 16).bit_length()), max_bits.bit_length() - 1)
+    spark = hashes.sparkSession
+    bits = 1 << max(10, (hashes.count() * 16).bit_length())
+    part_bits = min(part_bits, bits)
+    folder = qualified(spark, fresh_dir(spark, "repeated-hashes"))
     cell = F.explode(F.array(F.pmod("h", F.lit(bits)), F.pmod(F.xxhash64("h"), F.lit(bits)))).alias("cell")
     words = (hashes.select(cell).groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
              .select(F.shiftright("cell", 6).alias("word"), F.expr("shiftleft(1L, CAST(cell % 64 AS INT))").alias("bit"))
-             .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
-    field = np.zeros(bits // 64, dtype=np.uint64)
-    field[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    shared = hashes.sparkSession.sparkContext.broadcast(field)
+             .groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    part = F.floor(F.col("word") / (part_bits // 64)).alias("part")
+    written = words.groupBy(part).applyInPandas(_part_writer(folder, part_bits // 64), "part long, name string").collect()
+    for row in written:
+        spark.sparkContext.addFile(f"{folder}/{row.name}")
+    names = {row.part: row.name for row in written}
 
     @F.pandas_udf("boolean")
     def hit(first: pd.Series, second: pd.Series) -> pd.Series:
         found = np.ones(len(first), dtype=bool)
         for cells in (first.to_numpy(), second.to_numpy()):
-            found &= (shared.value[cells >> 6] >> (cells & 63).astype(np.uint64)) & np.uint64(1) == 1
+            parts, bit = np.divmod(cells, part_bits)
+            kept = np.zeros(len(cells), dtype=bool)
+            for at in np.unique(parts):
+                if at in names:
+                    here = parts == at
+                    kept[here] = _part(names[at])[bit[here] >> 6] >> (bit[here] & 63).astype(np.uint64) & np.uint64(1) == 1
+            found &= kept
         return pd.Series(found)
 
     return lambda h: hit(F.pmod(h, F.lit(bits)), F.pmod(F.xxhash64(h), F.lit(bits)))

@@ -173,12 +173,13 @@ def test_exact_duplicates_with_repeated_rows_and_no_rows(spark):
     assert exactdedup.mark_exact_duplicates(_empty(spark)).count() == 0
 
 
-def test_a_full_filter_changes_nothing(docs):
-    hashes = F.xxhash64(F.coalesce("text", F.lit("")))
-    test = exactdedup.repeated_filter(docs.select(hashes.alias("h")), max_bits=1024)
-    again = docs.where(test(hashes))
-    repeated = docs.groupBy("text").count().where("count > 1 AND text IS NOT NULL")
-    assert again.join(repeated, "text").count() == repeated.selectExpr("sum(count)").first()[0]
+def test_a_filter_in_many_parts_finds_every_repeated_hash_and_few_others(spark):
+    hashes = spark.range(40_000).select(F.xxhash64(F.when(F.col("id") < 2_000, F.col("id") % 700).otherwise(F.col("id"))).alias("h"))
+    test = exactdedup.repeated_filter(hashes, part_bits=1 << 14)
+    found = Counter(r.h for r in hashes.where(test(F.col("h"))).collect())
+    repeated = {h: n for h, n in Counter(r.h for r in hashes.collect()).items() if n > 1}
+    assert len(repeated) == 700 and repeated.items() <= found.items()
+    assert sum(found.values()) - 2_000 < 0.03 * 38_000
 
 
 def test_packing_fills_sequences_without_gaps(spark, docs, encoded, tokenizer):
