@@ -112,6 +112,11 @@ def similar_documents_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return SIM.top_k_neighbours(_vectors(spark, data_dir), k)
 
 
+def similar_documents_top_k_blocks(spark: SparkSession, data_dir: str, block_docs: int = 1000, k: int = 5) -> DataFrame:
+    """The rows of ``similar_documents_top_k``, compared in blocks of about ``block_docs`` documents to fit the executors' memory."""
+    return SIM.top_k_neighbours(_vectors(spark, data_dir), k, block_docs)
+
+
 def approx_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-neighbour documents found by random-hyperplane hashing, with exact cosines."""
     return SIM.simhash_neighbours(_vectors(spark, data_dir))

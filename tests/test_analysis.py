@@ -10,7 +10,7 @@ import pytest
 from termweave.jobs import analysis as J
 from termweave.jobs import documents as D
 from termweave.operators.collocations import neighbouring_words
-from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark, sf_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -73,6 +73,15 @@ def test_top_k_matches_brute_force(spark, folder):
                         rows_of_duck(con, J.SIMILAR_DOCUMENTS_TOP_K_SQL), group=0, rank=1, item=2, value=3, cut=5)
 
 
+@pytest.mark.parametrize("block_docs", [1000, 70])
+def test_block_size_never_changes_the_neighbours(spark, block_docs):
+    folder = sf_dir()
+    assert_same_ranking(rows_of_spark(J.similar_documents_top_k_blocks(spark, folder, block_docs)),
+                        rows_of_duck(duck(folder, ["documents"]), J.SIMILAR_DOCUMENTS_TOP_K_SQL), group=0, rank=1, item=2, value=3, cut=5)
+    with pytest.raises(ValueError):
+        J.similar_documents_top_k_blocks(spark, folder, 0)
+
+
 def test_groups_are_components_of_strong_pairs(spark, folder):
     con = duck(folder, ["documents"])
     edges = [r for r in rows_of_duck(con, J.SIMILAR_DOCUMENT_PAIRS_SQL) if r[2] >= 0.8]
