@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termweave.jobs import search as J
 from termweave.jobs.files import DOC_WORD_COUNT_FILES_SQL
-from termweave.operators.phrases import best_lines, phrase_hits
+from termweave.operators.phrases import best_lines, pair_positions, phrase_hits
 from termweave.operators.spelling import suggest_words
 from tests.conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 
@@ -45,6 +45,12 @@ def test_every_place_of_a_phrase_counts(spark):
     assert {tuple(r) for r in hits.collect()} == {(1, "a", 7), (2, "a", 7), (1, "d", 1), (2, "d", 1), (5, "b", 1), (7, "a", 1), (9, "d", 1)}
 
 
+def test_only_places_of_searched_pairs_are_kept(spark):
+    lines = spark.createDataFrame([("a", "x y x z y"), ("a", "x y x z y"), ("b", "y z\rx y"), ("c", "x")], "doc_id string, text string")
+    places = pair_positions(lines, spark.createDataFrame([("x\ny",), ("z\nx",)], "pair string"))
+    assert {(r.pair, r.doc_id, r.part, r.pos, r.copies) for r in places.collect()} == {("x\ny", "a", 0, 0, 2), ("x\ny", "b", 1, 0, 1)}
+
+
 def test_first_of_the_best_lines_is_shown(spark):
     lines = [("d", 2, 0, "red car"), ("d", 1, 9, "car red red"), ("d", 1, 9, "a red car"), ("d", 1, 5, "red"), ("e", 3, 0, "red car")]
     scores = [("red", "d", 1.0), ("car", "d", 0.5), ("a", "d", 0.0), ("red", "e", 0.1)]
