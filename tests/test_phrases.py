@@ -61,6 +61,17 @@ def test_first_of_the_best_lines_is_shown(spark):
     assert [tuple(r) for r in shown.collect()] == [(1, 1, "d", 1, 9, "a red car", 1.5)]
 
 
+def test_weak_terms_together_can_make_the_best_line(spark):
+    lines = [("d", 1, 0, "a"), ("d", 1, 2, "c"), ("d", 1, 4, "b c"), ("d", 1, 8, "b c"), ("d", 1, 12, "b"), ("e", 2, 0, "b"), ("e", 2, 2, "b b")]
+    scores = [("a", "d", 1.0), ("b", "d", 0.75), ("c", "d", 0.5), ("b", "e", 0.25)]
+    shown = best_lines(spark.createDataFrame([(1, 1, "d"), (1, 2, "e"), (2, 1, "d"), (3, 4, "d")], "query_id long, rank int, doc_id string"),
+                       spark.createDataFrame([(1, "a b c"), (2, "c b a"), (3, "b")], "query_id long, text string"),
+                       spark.createDataFrame(scores, "term string, doc_id string, tfidf double"),
+                       spark.createDataFrame(lines, "doc_id string, file_id long, byte_offset long, text string"))
+    assert {tuple(r) for r in shown.collect()} == {(1, 1, "d", 1, 4, "b c", 1.25), (1, 2, "e", 2, 0, "b", 0.25), (2, 1, "d", 1, 4, "b c", 1.25),
+                                                   (3, 4, "d", 1, 4, "b c", 0.75)}
+
+
 def _distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
