@@ -10,6 +10,7 @@ import pytest
 from termweave.jobs import analysis as J
 from termweave.jobs import documents as D
 from termweave.operators.collocations import neighbouring_words
+from termweave.operators.similarity import unit_vectors
 from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark, sf_dir
 
 
@@ -147,3 +148,10 @@ def test_only_words_side_by_side_are_neighbours(spark):
     lines = [("d", "new york, new york"), ("d", "new\rold york new"), ("e", "new york"), (None, "new york"), ("e", None), ("e", "one")]
     found = neighbouring_words(spark.createDataFrame(lines, "doc_id string, text string"))
     assert {tuple(r) for r in found.collect()} == {("new", "york", 3, 2), ("old", "york", 1, 1), ("york", "new", 1, 1)}
+
+
+def test_unit_vectors_deal_rows_by_document_once(spark):
+    scores = spark.createDataFrame([("a", 1, 3.0), ("b", 1, 4.0), ("c", 1, 0.0), ("c", 2, 0.0), ("a", None, 1.0)], "term string, doc_id long, tfidf double")
+    vectors = unit_vectors(scores)
+    assert sorted(map(tuple, vectors.collect())) == [(1, "a", 0.6), (1, "b", 0.8)]
+    assert vectors._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
