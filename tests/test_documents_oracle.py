@@ -48,3 +48,8 @@ def test_job_matches_sql(spark, job, sql, folder):
 def test_control_totals_small_table(spark):
     row = J.control_totals(spark, os.path.join(data_root(), "sf0.001")).collect()[0]
     assert tuple(row) == (200, 75, 174, 92334, 52479, 24422, 236, 190)
+
+
+def test_control_totals_split_the_texts_once(spark):
+    plan = J.control_totals(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode(regexp_extract_all") == 1
