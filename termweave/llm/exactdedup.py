@@ -24,8 +24,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import file_system, qualified, stored, text_of
-from termweave.session import fresh_dir
+from termweave.llm.storage import stored, text_of
+from termweave.session import file_system, fresh_dir, qualified
 
 #: Bits in one part of the field: a file of 16 MB.
 PART_BITS = 1 << 27

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.session import fresh_dir
+from termweave.session import file_system, fresh_dir
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,23 +24,6 @@ def text_of(column: str) -> F.col:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def qualified(spark: SparkSession, folder: str) -> str:
-    """``folder`` with the scheme that Spark gives it, so that tasks write and read where Spark does."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
-
-
-def file_system(location: str):
-    """``(pyarrow file system, path)`` of a folder or file named by path or URI."""
-    from pyarrow import fs
-
-    if location.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + location.removeprefix("file:").lstrip("/")
-    if "://" not in location:
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def open_for_reading(location: str):
     """A file for random access; local files are memory-mapped, so reads copy nothing."""
     import pyarrow as pa

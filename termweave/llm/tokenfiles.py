@@ -19,8 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import file_system, open_for_reading, qualified, text_of
+from termweave.llm.storage import open_for_reading, text_of
 from termweave.llm.tokens import WordEncoder
+from termweave.session import file_system, qualified
 
 BATCH_SEQUENCES = 256
 #: Bytes of ids that a task returns at a time.

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termweave.llm.storage import file_system, qualified, stored
+from termweave.llm.storage import stored
+from termweave.session import file_system, qualified
 
 FANOUT = 16
 #: Bytes of a file covered by one lowest range.
