@@ -7,7 +7,8 @@ import os
 import pytest
 
 from termweave.jobs import search as J
-from termweave.operators.search import match_all_terms
+from termweave.operators.products import best_sums
+from termweave.operators.search import match_all_terms, rank_documents
 from tests.conftest import assert_same_ranking, assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
 
 TABLES = ["search_queries", "documents", "corpus_files", "corpus_lines"]
@@ -43,3 +44,21 @@ def test_all_terms_must_be_held(spark):
                                   "term string, doc_id long")
     found = {tuple(r) for r in match_all_terms(queries, pairs).collect()}
     assert found == {(1, 2, 2), (1, 3, 2), (2, 1, 1), (2, 2, 1), (2, 3, 1), (2, None, 1), (5, 2, 2), (5, 3, 2), (6, 3, 3)}
+
+
+def test_ranking_makes_no_row_for_each_query_and_document(spark):
+    queries = spark.createDataFrame([(1, "a b"), (2, "b a a"), (3, "b"), (4, None), (5, "nowhere")], "query_id long, text string")
+    scores = spark.createDataFrame([("a", f"d{i}", 1.0) for i in range(30)] + [("b", "d7", 0.5), ("b", "d1", 0.0), ("c", "d2", 9.0)],
+                                   "term string, doc_id string, tfidf double")
+    ranked = rank_documents(queries, scores, 3)
+    assert "Aggregate" not in ranked._jdf.queryExecution().sparkPlan().toString()
+    best = [(1, "d7", 1.5), (2, "d0", 1.0), (3, "d1", 1.0)]
+    assert {tuple(r) for r in ranked.collect()} == {(q, *row) for q in (1, 2) for row in best} | {(3, 1, "d7", 0.5)}
+
+
+def test_best_sums_over_many_blocks(spark):
+    rows = spark.createDataFrame([(i, t, float(i * (t == "x") % 7 + 1)) for i in range(60) for t in ("x", "y")], "id long, term string, w double")
+    numbers = spark.createDataFrame([("x", 0), ("y", 1)], "term string, number long")
+    wanted = spark.createDataFrame([(4, [0, 1]), (5, [1])], "set long, terms array<long>")
+    got = best_sums(wanted, rows, numbers, 4, block_entries=10).collect()
+    assert {tuple(r) for r in got} == ({(4, i + 1, 7 * i + 6, 8.0) for i in range(4)} | {(5, i + 1, i, 1.0) for i in range(4)})
